@@ -76,7 +76,8 @@ def consolidated_rooms(
 ) -> DataFrame:
     """One wide nested row per header row: typed room, windows, part array
     and setup array. Inputs are raw feed rows carrying ``run_id``."""
-    typed = intervals.with_windows(typed_headers(headers), strict=strict_windows)
+    after = [c for c in ("extracted_at",) if c in headers.columns]
+    typed = intervals.with_windows(typed_headers(headers, after=after), strict=strict_windows)
     return nest.consolidate(typed, [part_arrays(parts), setup_arrays(setups)], ROOM_KEYS)
 
 
@@ -87,7 +88,7 @@ def legacy_consolidated_rooms(headers: DataFrame, parts: DataFrame, setups: Data
 
     The output grows with the square of repeated ids; it exists to reproduce
     earlier load files, not as the default."""
-    typed = typed_headers(headers)
+    typed = typed_headers(headers, after=[c for c in ("extracted_at",) if c in headers.columns])
     windows = intervals.with_windows(typed).where(F.col("functionRoomId").isNotNull()).select(
         *LEGACY_KEYS, "functionRoomOOO"
     )

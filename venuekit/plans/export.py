@@ -129,3 +129,42 @@ def export_per_property(
     return written.groupBy("PROPERTY_CODE", "UUID").agg(F.count(F.lit(1)).alias("records")).select(
         "PROPERTY_CODE", "UUID", "records"
     )
+
+
+def export_run_files(
+    spark: SparkSession,
+    header_file: str,
+    parts_file: str,
+    setup_file: str,
+    property_code: str,
+    uuid: str,
+    sync_type: str,
+    output_root: str,
+    run_date: _dt.date,
+    label: str = envelope.DEFAULT_LABEL,
+    run_id: int = 0,
+) -> DataFrame:
+    """The export job over files: read the run's three headed pipe-delimited
+    feeds as strings, export them, overwrite
+    ``<output_root>/output/function_<first uuid>_<Mon-dd-yy>`` with one headed
+    caret-delimited file, and append the three inputs to the consumed-inputs
+    table ``<output_root>/consumed_inputs``. Inputs are never deleted.
+
+    ``property_code``, ``uuid`` and ``sync_type`` are the run's comma lists.
+    Returns the written load records, read back."""
+    tag = F.lit(run_id).cast("bigint").alias("run_id")
+
+    def feed(path: str) -> DataFrame:
+        return delimited.scan_delimited(spark, path).select(tag, "*", F.lit(path).alias("feed_file"))
+
+    settings = spark.createDataFrame(
+        [(run_id, property_code, uuid, sync_type)], "run_id long, property_code string, uuid string, sync_type string")
+    records = export_records(feed(header_file), feed(parts_file), feed(setup_file), settings, label).drop("run_id")
+    target = f"{output_root.rstrip('/')}/output/{output_name(uuid.split(',')[0], run_date)}"
+    delimited.sink_delimited(records, target)
+    consumed = spark.createDataFrame(
+        [(run_id, kind, path, run_date) for kind, path in
+         (("header", header_file), ("parts", parts_file), ("setup", setup_file))],
+        "run_id long, kind string, path string, run_date date")
+    consumed.write.mode("append").parquet(f"{output_root.rstrip('/')}/consumed_inputs")
+    return delimited.read_load_file(spark, target, LOAD_NAMES)
