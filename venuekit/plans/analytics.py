@@ -46,7 +46,8 @@ def _strict_days(rooms: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame
         return F.when(ok, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
 
     all_days = F.array_distinct(F.flatten(F.transform("w", days)))
-    return windowed.select("propertycode", "functionRoomId", F.explode(all_days).alias("day"))
+    days_of_room = windowed.select("propertycode", "functionRoomId", F.explode_outer(all_days).alias("day"))
+    return days_of_room.where(F.col("day").isNotNull())
 
 
 def outage_days(spark: SparkSession, data_dir: str, first: _dt.date = HORIZON[0],
