@@ -14,7 +14,7 @@ from venuekit.operators.export import (
 )
 from venuekit.plans import common
 from venuekit.sources import delimited
-from venuekit.sources.scratch import fresh_folder
+from venuekit.sources.scratch import checkpoint_root, fresh_folder
 
 LOAD_NAMES = tuple(t for _, t in conform.LOAD_COLUMNS)
 
@@ -63,8 +63,44 @@ def rename_for_load(spark: SparkSession, data_dir: str, label: str = envelope.DE
     return export_records(h, p, s, settings, label)
 
 
-def room_export_all_runs(spark: SparkSession, data_dir: str, label: str = envelope.DEFAULT_LABEL) -> DataFrame:
-    """Load records of every run at once, each row enriched by its own run."""
+def output_folder_names(settings: DataFrame) -> DataFrame:
+    """Per run, the load folder name function_<first uuid>_<Mon-dd-yy>, dated
+    by the run's request."""
+    return settings.select(
+        F.col("run_id").alias("_run"),
+        F.concat(F.lit("function_"), F.split("uuid", ",").getItem(0), F.lit("_"),
+                 F.date_format(F.to_date("requested_at"), "MMM-dd-yy")).alias("output"))
+
+
+def write_run_folders(records: DataFrame, settings: DataFrame, root: str) -> None:
+    """Write load records as one headed caret-delimited folder per run
+    (``<root>/output=<load folder name>/``), all runs in one distributed
+    write; each run's rows are gathered by a shuffle on the run so a folder
+    holds whole runs."""
+    named = records.join(output_folder_names(settings), records["RUN_ID"] == F.col("_run")).drop("_run", "RUN_ID")
+    (
+        named.repartition("output").write.mode("errorifexists").partitionBy("output")
+        .option("header", True).option("sep", delimited.LOAD_SEPARATOR).option("escape", "\\").csv(root)
+    )
+
+
+def room_export_all_runs(spark: SparkSession, data_dir: str, label: str = envelope.DEFAULT_LABEL,
+                         output_root: str | None = None) -> DataFrame:
+    """Load records of every run at once, each row enriched by its own run,
+    written as one caret-delimited folder per run; returns the records
+    written (RUN_ID first)."""
+    h, p, s, settings = common.feeds_of_all_runs(spark, data_dir)
+    root = output_root or fresh_folder(spark, "room_export_all_runs")
+    checkpoint_root(spark)
+    # computed once: the checkpoint in the shared folder feeds both the load
+    # folders and the returned rows
+    records = export_records(h, p, s, settings, label).withColumnRenamed("run_id", "RUN_ID").checkpoint(eager=True)
+    write_run_folders(records, settings, root)
+    return records
+
+
+def all_run_records(spark: SparkSession, data_dir: str, label: str = envelope.DEFAULT_LABEL) -> DataFrame:
+    """Load records of every run (RUN_ID first), without writing them."""
     h, p, s, settings = common.feeds_of_all_runs(spark, data_dir)
     return export_records(h, p, s, settings, label).withColumnRenamed("run_id", "RUN_ID")
 
@@ -84,10 +120,19 @@ def room_export_records(
 
 
 def room_export_legacy(
-    spark: SparkSession, data_dir: str, run_id: int | None = None, label: str = envelope.DEFAULT_LABEL
+    spark: SparkSession, data_dir: str, run_id: int | None = None, label: str = envelope.DEFAULT_LABEL,
+    output_root: str | None = None,
 ) -> DataFrame:
-    """One run exported with the original joins on room id alone."""
-    return room_export_records(spark, data_dir, run_id, label, legacy=True)
+    """One run exported with the original joins on room id alone, written as
+    one headed caret-delimited file like the room export; returns the
+    written records."""
+    rid = common.busiest_run(spark, data_dir) if run_id is None else run_id
+    row = common.run_settings_row(spark, data_dir, rid)
+    records = room_export_records(spark, data_dir, rid, label, legacy=True)
+    root = output_root or fresh_folder(spark, "room_export_legacy")
+    target = f"{root}/output/{output_name(row['uuid'].split(',')[0], row['requested_at'].date())}"
+    delimited.sink_delimited(records, target)
+    return delimited.read_load_file(spark, target, LOAD_NAMES)
 
 
 def output_name(first_uuid: str, run_date: _dt.date) -> str:

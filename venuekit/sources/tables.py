@@ -5,11 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``<folder>/<name>.parquet``.
 
-    Column pruning and filters applied later reach the parquet scan."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    Column pruning and filters applied later reach the parquet scan. With
+    ``spread``, an input that the scan splits into fewer partitions than the
+    cluster's default parallelism (a small table in one file or row group)
+    is spread round-robin over that many partitions, so the CPU-heavy
+    per-row cleaning runs on every core. Inputs that already yield enough
+    splits, as large tables do, are returned as scanned: no shuffle."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 # Persistent tables kept as versioned parquet folders: <root>/snapshot=<n>/.
