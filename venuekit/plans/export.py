@@ -72,14 +72,29 @@ def output_folder_names(settings: DataFrame) -> DataFrame:
                  F.date_format(F.to_date("requested_at"), "MMM-dd-yy")).alias("output"))
 
 
-def write_run_folders(records: DataFrame, settings: DataFrame, root: str) -> None:
+# Rows per load file when a run's folder is split into several files.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_run_folders(records: DataFrame, settings: DataFrame, root: str,
+                      rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write load records as one headed caret-delimited folder per run
-    (``<root>/output=<load folder name>/``), all runs in one distributed
-    write; each run's rows are gathered by a shuffle on the run so a folder
-    holds whole runs."""
-    named = records.join(output_folder_names(settings), records["RUN_ID"] == F.col("_run")).drop("_run", "RUN_ID")
+    (``<root>/output=<load folder name>/``) in one distributed write.
+
+    Rows are shuffled on (run, slice): a run gets one slice per
+    ``rows_per_file`` rows, so a small run is one file written by one task
+    and a very large run is split over several tasks and files instead of
+    landing in a single task."""
+    sizes = records.groupBy("RUN_ID").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_slices"))
+    named = (
+        records.join(sizes, "RUN_ID")
+        .join(output_folder_names(settings), records["RUN_ID"] == F.col("_run"))
+        .withColumn("_slice", F.pmod(F.xxhash64(*records.columns), F.col("_slices")))
+    )
     (
-        named.repartition("output").write.mode("errorifexists").partitionBy("output")
+        named.repartition("output", "_slice").drop("_run", "RUN_ID", "_slices", "_slice")
+        .write.mode("errorifexists").partitionBy("output")
         .option("header", True).option("sep", delimited.LOAD_SEPARATOR).option("escape", "\\").csv(root)
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from venuekit.operators import conform, envelope, state
 from venuekit.operators.export import clean_headers, export_records, typed_headers
 from venuekit.plans import common
-from venuekit.sources.scratch import fresh_folder
+from venuekit.sources.scratch import checkpoint_root, fresh_folder
 from venuekit.sources.tables import read_latest, write_next_version
 
 ROOM_KEY = ("propertycode", "functionRoomId")
@@ -114,9 +114,11 @@ def export_with_extraction(spark: SparkSession, data_dir: str, label: str = enve
 def delta_export(spark: SparkSession, data_dir: str, label: str = envelope.DEFAULT_LABEL) -> DataFrame:
     """Records whose document differs from the previous run that named the
     room ('changed'), or whose room no earlier run named ('new')."""
+    checkpoint_root(spark)
+    # read three times below: computed once and checkpointed to the shared folder
     rec = export_with_extraction(spark, data_dir, label).where(
         F.col("PROPERTY_CODE").isNotNull() & F.col("JSON_ID").isNotNull()
-    ).select("RUN_ID", "extracted_at", "PROPERTY_CODE", "JSON_ID", "JSON_CONTENT").distinct()
+    ).select("RUN_ID", "extracted_at", "PROPERTY_CODE", "JSON_ID", "JSON_CONTENT").distinct().checkpoint(eager=True)
     room = ["PROPERTY_CODE", "JSON_ID"]
     runs = rec.select(*room, "RUN_ID", "extracted_at").distinct()
     w = Window.partitionBy(*room).orderBy("extracted_at", "RUN_ID")
