@@ -163,3 +163,15 @@ def test_run_parameters_repeated_code_keeps_other_settings(spark):
     out = {(r.run_id, r.property_code): (r.uuid, r.sync_type) for r in envelope.run_parameters(s).collect()}
     assert out == {(1, "A"): ("u2", "FULL"), (1, "B"): ("u3", None), (2, "A"): ("x", "DELTA"),
                    (2, " B"): (None, "FULL")}
+
+
+def test_exact_duplicates_cases(spark):
+    from venuekit.operators.documents import exact_duplicates
+    # made-up documents: case, line endings, trailing space, empty and NULL
+    # content each decide whether two documents are copies
+    rows = [(1, "Ballroom A"), (2, "Ballroom A"), (3, "ballroom a"), (4, "line\r\nend"), (5, "line\nend"),
+            (6, "line\r\nend"), (7, ""), (8, ""), (9, None), (10, None), (11, "Ballroom A "), (12, "Ballroom A"),
+            (13, "été"), (14, "été")]
+    docs = spark.createDataFrame(rows, "doc_id long, content string")
+    got = {r.doc_id: (r.canonical_id, r.copies) for r in exact_duplicates(docs).collect()}
+    assert got == {1: (1, 3), 2: (1, 3), 12: (1, 3), 4: (4, 2), 6: (4, 2), 13: (13, 2), 14: (13, 2)}

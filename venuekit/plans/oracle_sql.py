@@ -361,6 +361,11 @@ SELECT feed, feed_file, CAST(sum(c) AS BIGINT) AS rows_in, count(*) AS rows_out,
   count(*) FILTER (WHERE c > 1) AS repeated_lines
 FROM u GROUP BY feed, feed_file"""
 
+DOCUMENT_EXACT_DUPLICATES = """WITH g AS (
+  SELECT content, min(doc_id) AS canonical_id, count(*) AS copies FROM source_docs
+  WHERE content IS NOT NULL AND content <> '' GROUP BY content HAVING count(*) >= 2)
+SELECT d.doc_id, g.canonical_id, g.copies FROM source_docs d JOIN g ON d.content = g.content"""
+
 STATEMENTS = {
     "override_values": OVERRIDE_VALUES,
     "strip_line_breaks": STRIP_LINE_BREAKS,
@@ -406,4 +411,5 @@ STATEMENTS = {
     "room_search_by_capacity": ROOM_SEARCH_BY_CAPACITY,
     "duplicate_room_keys": DUPLICATE_ROOM_KEYS,
     "feed_dedup": FEED_DEDUP,
+    "document_exact_duplicates": DOCUMENT_EXACT_DUPLICATES,
 }
