@@ -3,6 +3,7 @@ collected sf0.01 rows (or on bounds, for the sketches)."""
 
 import datetime as dt
 import hashlib
+import json
 import html
 import math
 import re
@@ -483,3 +484,23 @@ def test_run_parameter_issues(spark, folder):
         assert (r.n_codes, r.n_uuids, r.n_sync) == (len(codes), len(uuids), len(syncs))
         assert r.repeated_codes == sum(1 for c, k in Counter(codes).items() if k > 1)
         assert r.spaced == any(x != x.strip(" ") for x in codes + uuids + syncs)
+
+
+def test_room_export_strict(spark, folder):
+    strict = export.room_export_strict(spark, folder).collect()
+    plain = export.all_run_records(spark, folder).collect()
+
+    def without_windows(r):
+        doc = json.loads(r.JSON_CONTENT)
+        windows = doc.pop("functionRoomOOO", None)
+        rest = tuple(v for k, v in r.asDict().items() if k != "JSON_CONTENT")
+        return (*rest, json.dumps(doc, sort_keys=True)), windows
+
+    assert Counter(without_windows(r)[0] for r in strict) == Counter(without_windows(r)[0] for r in plain)
+    typed = feeds.conform_headers(spark, folder).collect()
+    want = Counter((r.propertycode, r.functionRoomId,
+                    json.dumps([{k: v for k, v in zip(("startDateTime", "endDateTime"), w) if v is not None}
+                                for w in py_strict_windows(r.statusCode, r.startdatetime, r.enddatetime)]))
+                   for r in typed)
+    got = Counter((r.PROPERTY_CODE, r.JSON_ID, json.dumps(without_windows(r)[1])) for r in strict)
+    assert got == want

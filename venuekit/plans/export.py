@@ -120,6 +120,15 @@ def all_run_records(spark: SparkSession, data_dir: str, label: str = envelope.DE
     return export_records(h, p, s, settings, label).withColumnRenamed("run_id", "RUN_ID")
 
 
+def room_export_strict(spark: SparkSession, data_dir: str, label: str = envelope.DEFAULT_LABEL) -> DataFrame:
+    """Load records of every run (RUN_ID first) with corrected windows: an
+    always-available room has no window, an open-start room gets the window
+    after its end, and a window past the calendar's end is dropped.
+    Everything else equals the room export."""
+    h, p, s, settings = common.feeds_of_all_runs(spark, data_dir)
+    return export_records(h, p, s, settings, label, strict_windows=True).withColumnRenamed("run_id", "RUN_ID")
+
+
 def room_export_records(
     spark: SparkSession,
     data_dir: str,
