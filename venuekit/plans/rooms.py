@@ -112,21 +112,29 @@ def export_with_extraction(spark: SparkSession, data_dir: str, label: str = enve
 
 
 def delta_export(spark: SparkSession, data_dir: str, label: str = envelope.DEFAULT_LABEL) -> DataFrame:
-    """Records whose document differs from the previous run that named the
-    room ('changed'), or whose room no earlier run named ('new')."""
+    """Records whose document differs from every document of the previous run
+    that named the room ('changed'), or whose room no earlier run named
+    ('new'). Repeated identical records of one run count once.
+
+    Documents are compared by SHA-256. The distinct documents of each room
+    and run are computed once and checkpointed to the shared folder; that is
+    the only shuffle that carries document text. Run order and the
+    comparison with the previous run work on hashes, and the final join reads
+    the checkpoint in the partitioning it was written with."""
     checkpoint_root(spark)
-    # read three times below: computed once and checkpointed to the shared folder
+    room = ["PROPERTY_CODE", "JSON_ID"]
     rec = export_with_extraction(spark, data_dir, label).where(
         F.col("PROPERTY_CODE").isNotNull() & F.col("JSON_ID").isNotNull()
-    ).select("RUN_ID", "extracted_at", "PROPERTY_CODE", "JSON_ID", "JSON_CONTENT").distinct().checkpoint(eager=True)
-    room = ["PROPERTY_CODE", "JSON_ID"]
-    runs = rec.select(*room, "RUN_ID", "extracted_at").distinct()
+    ).select(*room, "RUN_ID", "extracted_at", F.sha2("JSON_CONTENT", 256).alias("_h"), "JSON_CONTENT")
+    docs = rec.dropDuplicates([*room, "RUN_ID", "_h"]).checkpoint(eager=True)
+    keys = docs.select(*room, "RUN_ID", "extracted_at", "_h")
+    runs = keys.select(*room, "RUN_ID", "extracted_at").distinct()
     w = Window.partitionBy(*room).orderBy("extracted_at", "RUN_ID")
-    runs = runs.withColumn("prev_run", F.lag("RUN_ID").over(w))
-    tagged = rec.join(runs, [*room, "RUN_ID", "extracted_at"])
-    previous = rec.select(*room, F.col("RUN_ID").alias("prev_run"), "JSON_CONTENT")
-    fresh = tagged.join(previous, [*room, "prev_run", "JSON_CONTENT"], "left_anti")
-    return fresh.select(
+    runs = runs.select(*room, "RUN_ID", F.lag("RUN_ID").over(w).alias("prev_run"))
+    tagged = keys.join(runs, [*room, "RUN_ID"])
+    previous = keys.select(*room, F.col("RUN_ID").alias("prev_run"), "_h")
+    fresh = tagged.join(previous, [*room, "prev_run", "_h"], "left_anti").select(*room, "RUN_ID", "_h", "prev_run")
+    return docs.join(fresh, [*room, "RUN_ID", "_h"]).select(
         "RUN_ID", "PROPERTY_CODE", "JSON_ID",
         F.when(F.col("prev_run").isNull(), F.lit("new")).otherwise(F.lit("changed")).alias("change"),
         "JSON_CONTENT",
