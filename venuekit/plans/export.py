@@ -214,10 +214,12 @@ def export_run_files(
     run_id: int = 0,
 ) -> DataFrame:
     """The export job over files: read the run's three headed pipe-delimited
-    feeds as strings, export them, overwrite
-    ``<output_root>/output/function_<first uuid>_<Mon-dd-yy>`` with one headed
-    caret-delimited file, and append the three inputs to the consumed-inputs
-    table ``<output_root>/consumed_inputs``. Inputs are never deleted.
+    feeds as strings, export them, write one headed caret-delimited file to
+    ``<output_root>/output/function_<first uuid>_<Mon-dd-yy>``, and append the
+    three inputs to the consumed-inputs table ``<output_root>/consumed_inputs``.
+    Inputs are never deleted, and an existing load folder is never replaced:
+    the write fails if the folder exists (a second export of the same tenant
+    list on the same day needs another output root).
 
     ``property_code``, ``uuid`` and ``sync_type`` are the run's comma lists.
     Returns the written load records, read back."""

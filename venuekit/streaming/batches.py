@@ -1,28 +1,64 @@
-"""Idempotent per-micro-batch output folders for ``foreachBatch`` sinks."""
+"""Exactly-once output of ``foreachBatch`` sinks that never overwrites or
+removes anything.
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+Layout below an output root:
+
+* ``<root>/data/batch_id=<n>/attempt=<token>/``: one folder per write attempt;
+* ``<root>/_commits/``: one row (batch_id, attempt) per completed write.
 
+A batch is written to a fresh attempt folder, and only after that write has
+committed is its row appended to the commit table. A batch replayed after a
+restart finds its commit and skips the write. An attempt that failed is never
+recorded, so readers never see its files.
+"""
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+import uuid
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """True when a previous attempt of this batch finished its write."""
+
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        spark.read.parquet(folder).limit(0).collect()
-        return True
+        return spark.read.parquet(f"{root.rstrip('/')}/_commits")
     except AnalysisException:
-        return False
+        return None
+
+
+def committed_folder(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """Folder of the committed write of ``batch_id``, or None."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return None
+    row = commits.where(F.col("batch_id") == F.lit(batch_id)).agg(F.min("attempt").alias("a")).first()
+    if row is None or row["a"] is None:
+        return None
+    return f"{root.rstrip('/')}/data/batch_id={batch_id}/attempt={row['a']}"
+
 
+def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one micro-batch's rows exactly once; returns the folder that
+    holds them (the earlier folder when the batch was already written)."""
+    done = committed_folder(spark, root, batch_id)
+    if done is not None:
+        return done
+    # a letter first keeps the token a string when folder names are read back
+    attempt = f"a{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/data/batch_id={batch_id}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(folder)
+    spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string").write.mode("append").parquet(
+        f"{root.rstrip('/')}/_commits")
+    return folder
 
-def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder exactly once.
 
-    A batch replayed after a restart finds its folder committed and skips the
-    write; a folder left incomplete by a failed attempt of the same batch
-    (only the job's own uncommitted files) is replaced."""
-    folder = batch_folder(root, batch_id)
-    if not is_committed(spark, folder):
-        df.write.mode("overwrite").parquet(folder)
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rows of every committed batch with their ``batch_id``; None before the
+    first commit. Uncommitted attempts are excluded by a semi-join on the
+    partition columns, which Spark can use to skip their files."""
+    commits = _commits(spark, root)
+    if commits is None:
+        return None
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    data = spark.read.parquet(f"{root.rstrip('/')}/data")
+    return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -6,13 +6,12 @@ ingested by earlier batches (their hashes live in the text table), and
 appends the new texts and vectors to their tables in a folder per batch.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuekit.operators import documents
-from venuekit.streaming.batches import batch_folder, write_batch
+from venuekit.streaming.batches import read_batches, write_batch
 
 
 def incremental_ingest(
@@ -30,15 +29,13 @@ def incremental_ingest(
         first = docs.groupBy("content_hash").agg(
             F.min(F.struct("fetched_at", "doc_id", "content", "content_type")).alias("_d")
         ).select("content_hash", "_d.*")
-        try:
-            seen = spark.read.parquet(text_root).where(F.col("batch_id") < batch_id).select("content_hash")
+        ingested = read_batches(spark, text_root)
+        if ingested is not None:
+            seen = ingested.where(F.col("batch_id") < batch_id).select("content_hash")
             first = first.join(seen, "content_hash", "left_anti")
-        except AnalysisException:
-            pass  # first batch: nothing ingested yet
         texts = first.select("doc_id", "content_hash",
                              documents.parse(F.col("content"), F.col("content_type")).alias("text"))
-        write_batch(spark, texts, text_root, batch_id)
-        written = spark.read.parquet(batch_folder(text_root, batch_id))
+        written = spark.read.parquet(write_batch(spark, texts, text_root, batch_id))
         write_batch(spark, documents.embed(written), vector_root, batch_id)
 
     query = (
@@ -53,6 +50,10 @@ def incremental_ingest(
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """Texts and vectors ingested so far, joined on the document id."""
-    texts = spark.read.parquet(f"{output}/text").select("doc_id", "text")
-    vectors = spark.read.parquet(f"{output}/vectors").select("doc_id", "embedding")
-    return texts.join(vectors, "doc_id", "left")
+    texts = read_batches(spark, f"{output}/text")
+    vectors = read_batches(spark, f"{output}/vectors")
+    if texts is None:
+        return spark.createDataFrame([], "doc_id long, text string, embedding array<float>")
+    if vectors is None:
+        return texts.select("doc_id", "text", F.lit(None).cast("array<float>").alias("embedding"))
+    return texts.select("doc_id", "text").join(vectors.select("doc_id", "embedding"), "doc_id", "left")
