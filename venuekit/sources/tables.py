@@ -1,5 +1,7 @@
 """Landed tables: one parquet dataset per table name inside a folder."""
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,34 +24,51 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     return df
 
 
-# Persistent tables kept as versioned parquet folders: <root>/snapshot=<n>/.
-# A merge writes a new version and never rewrites or deletes an old one, so a
-# failed merge leaves the previous version intact and readers never see a
-# half-written table.
-
+# Persistent tables kept as versioned parquet folders. Layout below a root:
+#   <root>/data/version=<n>/attempt=<token>/   one folder per write attempt
+#   <root>/_versions/                         (version, attempt) of each completed write
+# A merge writes a new version to a fresh attempt folder and records it in
+# the version table only after the write has committed. Nothing is rewritten
+# or deleted: a failed write leaves an unrecorded folder that no reader sees,
+# and the next write uses a new attempt folder. Finding the newest version
+# reads the small version table, not the data.
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the newest complete version, or None for a new table."""
+def _versions(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        versions = spark.read.parquet(root).select("snapshot")
+        return spark.read.parquet(f"{root.rstrip('/')}/_versions")
     except AnalysisException:
         return None
-    value = versions.agg(F.max("snapshot")).first()[0]
-    return None if value is None else int(value)
+
+
+def _latest(spark: SparkSession, root: str):
+    versions = _versions(spark, root)
+    if versions is None:
+        return None
+    return versions.orderBy(F.desc("version"), F.asc("attempt")).select("version", "attempt").first()
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Number of the newest complete version, or None for a new table."""
+    row = _latest(spark, root)
+    return None if row is None else int(row["version"])
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest version of a versioned table, or None if it has none."""
-    version = latest_version(spark, root)
-    if version is None:
+    row = _latest(spark, root)
+    if row is None:
         return None
-    return spark.read.parquet(root).where(F.col("snapshot") == version).drop("snapshot")
+    return spark.read.parquet(f"{root.rstrip('/')}/data/version={row['version']}/attempt={row['attempt']}")
 
 
 def write_next_version(spark: SparkSession, root: str, df: DataFrame) -> int:
     """Write ``df`` as the next version of the table and return its number."""
     current = latest_version(spark, root)
     version = 1 if current is None else current + 1
-    df.write.mode("errorifexists").parquet(f"{root}/snapshot={version}")
+    # a letter first keeps the token a string when folder names are read back
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/data/version={version}/attempt={attempt}")
+    spark.createDataFrame([(version, attempt)], "version long, attempt string").write.mode("append").parquet(
+        f"{root.rstrip('/')}/_versions")
     return version
