@@ -504,3 +504,32 @@ def test_room_export_strict(spark, folder):
                    for r in typed)
     got = Counter((r.PROPERTY_CODE, r.JSON_ID, json.dumps(without_windows(r)[1])) for r in strict)
     assert got == want
+
+
+def test_embed_with_supplied_encoder(spark, folder, tmp_path):
+    from venuekit.operators.documents import embed_with_encoder
+
+    def letters(texts):
+        # made-up encoder for the test: counts of the letters a-z
+        return [[t.lower().count(c) for c in "abcdefghijklmnopqrstuvwxyz"] for t in texts]
+
+    texts = documents.parse_documents(spark, folder)
+    got = {r.doc_id: r.embedding for r in embed_with_encoder(texts, letters, 26).collect()}
+    want_texts = {r.doc_id: r.text for r in texts.collect()}
+    assert set(got) == set(want_texts)
+    for d, t in want_texts.items():
+        if t is None:
+            assert got[d] is None
+            continue
+        v = np.array(letters([t])[0], dtype=float)
+        n = np.linalg.norm(v)
+        assert np.allclose(np.array(got[d], dtype=float), v / n if n > 0 else v, atol=1e-6), d
+
+    config = documents.IngestConfig(dimensions=26, encoder=letters)
+    ingested = documents.ingest(spark, spark.read.parquet(f"{folder}/source_docs.parquet"), str(tmp_path / "i"),
+                                config)
+    rows = {r.doc_id: (r.text, r.embedding) for r in ingested.collect()}
+    assert {d: t for d, (t, _) in rows.items()} == want_texts
+    assert all((e is None) == (want_texts[d] is None) for d, (_, e) in rows.items())
+    assert all(np.allclose(np.array(e, dtype=float), np.array(got[d], dtype=float))
+               for d, (_, e) in rows.items() if e is not None)
