@@ -366,6 +366,18 @@ DOCUMENT_EXACT_DUPLICATES = """WITH g AS (
   WHERE content IS NOT NULL AND content <> '' GROUP BY content HAVING count(*) >= 2)
 SELECT d.doc_id, g.canonical_id, g.copies FROM source_docs d JOIN g ON d.content = g.content"""
 
+LATE_FEED_FILES = f"""WITH {CLEAN_HEADERS_CTE}, f AS (
+  SELECT DISTINCT feed_file, propertycode, extracted_at, loaded_at FROM ch WHERE propertycode IS NOT NULL),
+late AS (
+  SELECT a.feed_file, count(DISTINCT b.feed_file) AS overtaken_by
+  FROM f a JOIN f b ON a.propertycode = b.propertycode AND b.feed_file <> a.feed_file
+    AND b.extracted_at > a.extracted_at AND b.loaded_at < a.loaded_at
+  GROUP BY a.feed_file),
+times AS (SELECT DISTINCT feed_file, extracted_at, loaded_at FROM room_headers)
+SELECT times.feed_file, times.extracted_at, times.loaded_at,
+  CAST(epoch(times.loaded_at) - epoch(times.extracted_at) AS BIGINT) AS lag_seconds, late.overtaken_by
+FROM late JOIN times USING (feed_file)"""
+
 STATEMENTS = {
     "override_values": OVERRIDE_VALUES,
     "strip_line_breaks": STRIP_LINE_BREAKS,
@@ -412,4 +424,5 @@ STATEMENTS = {
     "duplicate_room_keys": DUPLICATE_ROOM_KEYS,
     "feed_dedup": FEED_DEDUP,
     "document_exact_duplicates": DOCUMENT_EXACT_DUPLICATES,
+    "late_feed_files": LATE_FEED_FILES,
 }
