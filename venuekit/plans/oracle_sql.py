@@ -11,6 +11,7 @@ through a double, and JSON arrays are built element by element.
 from venuekit.functions.casts import DECIMAL, FALSE_WORDS, NUMBER, TRUE_WORDS
 from venuekit.functions.dates import MAX_BOUND, MIN_BOUND
 from venuekit.operators.feeds import HEADER_COLUMNS
+from venuekit.plans.analytics import HORIZON
 
 _UNSAFE = r"\\(\\*)|[{}\[\]|;<>?/^]"
 _KEYS = ("functionroomid", "abbreviation")
@@ -185,15 +186,25 @@ OUTAGE_PASSTHROUGH = (f"WITH {WINDOW_CTE} SELECT {_K}, {render_ts(_S)} AS startD
 
 _AV = "coalesce(statusCode = 'AV', false)"
 _BEYOND = f"coalesce(year(({lead_date(_E)}) + 1) > 9999, false)"
-OUTAGE_WINDOWS_STRICT = f"""WITH {TYPED_CTE}, s AS (SELECT *,
+
+
+def strict_windows_cte(source: str) -> str:
+    """CTEs s (rows of ``source`` with their rule) and sw (their strict
+    windows: feed_file, propertycode, functionRoomId, n, startDateTime,
+    endDateTime)."""
+    return f"""s AS (SELECT *,
   CASE WHEN {_AV} AND {_S} = {_q(MIN_BOUND)} AND {_E} = {_q(MAX_BOUND)} THEN 0
        WHEN {_AV} AND {_S} = {_q(MIN_BOUND)} THEN 4
        WHEN {_AV} AND {_E} <> {_q(MAX_BOUND)} THEN 1
-       WHEN {_AV} THEN 2 ELSE 3 END AS br FROM th)
+       WHEN {_AV} THEN 2 ELSE 3 END AS br FROM {source}),
+sw AS (
 SELECT {_K}, 0 AS n, {_q(MIN_BOUND)} AS startDateTime, {_BEFORE_END} AS endDateTime FROM s WHERE br IN (1, 2)
 UNION ALL SELECT {_K}, 1, {_AFTER_START}, {_q(MAX_BOUND)} FROM s WHERE br = 1 AND NOT {_BEYOND}
 UNION ALL SELECT {_K}, 0, {_AFTER_START}, {_q(MAX_BOUND)} FROM s WHERE br = 4 AND NOT {_BEYOND}
-UNION ALL SELECT {_K}, 0, {render_ts(_S)}, {_OWN_END} FROM s WHERE br = 3"""
+UNION ALL SELECT {_K}, 0, {render_ts(_S)}, {_OWN_END} FROM s WHERE br = 3)"""
+
+
+OUTAGE_WINDOWS_STRICT = f"WITH {TYPED_CTE}, {strict_windows_cte('th')} SELECT * FROM sw"
 
 STRUCT_PARTS = (f"WITH {CLEAN_PARTS_CTE} SELECT feed_file, propertycode, functionRoomId, "
                 "basefunctionroomid AS part_id, basefunctionroomname AS part_name FROM cp")
@@ -378,6 +389,32 @@ SELECT times.feed_file, times.extracted_at, times.loaded_at,
   CAST(epoch(times.loaded_at) - epoch(times.extracted_at) AS BIGINT) AS lag_seconds, late.overtaken_by
 FROM late JOIN times USING (feed_file)"""
 
+def _ts(v: str) -> str:
+    return f"TRY_CAST(replace({v}, 'T', ' ') AS TIMESTAMP)"
+
+
+def outage_days_cte(first, last) -> str:
+    """CTEs up to od: (propertycode, functionRoomId, day) of current rooms'
+    strict windows inside the horizon; NULL bounds and inverted windows are
+    skipped."""
+    lo = f"greatest({lead_date('startDateTime')}, DATE '{first}')"
+    hi = f"least({lead_date('endDateTime')}, DATE '{last}')"
+    return f"""{CURRENT_CTE}, {strict_windows_cte('cur')},
+w AS (SELECT propertycode, functionRoomId, {lo} AS lo, {hi} AS hi FROM sw
+      WHERE {_ts('startDateTime')} <= {_ts('endDateTime')}),
+od AS (SELECT DISTINCT propertycode, functionRoomId, CAST(d AS DATE) AS day
+       FROM w, LATERAL (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS d) WHERE lo <= hi)"""
+
+
+OUTAGE_DAYS = f"WITH {outage_days_cte(*HORIZON)} SELECT propertycode, functionRoomId, day FROM od"
+
+UNAVAILABLE_ROOMS_DAILY = f"""WITH {outage_days_cte(*HORIZON)},
+props AS (SELECT propertycode, count(*) AS rooms FROM cur GROUP BY propertycode),
+days AS (SELECT CAST(unnest(generate_series(DATE '{HORIZON[0]}', DATE '{HORIZON[1]}', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT p.propertycode, days.day, p.rooms, count(od.functionRoomId) AS unavailable
+FROM props p CROSS JOIN days LEFT JOIN od ON od.propertycode = p.propertycode AND od.day = days.day
+GROUP BY p.propertycode, days.day, p.rooms"""
+
 STATEMENTS = {
     "override_values": OVERRIDE_VALUES,
     "strip_line_breaks": STRIP_LINE_BREAKS,
@@ -425,4 +462,6 @@ STATEMENTS = {
     "feed_dedup": FEED_DEDUP,
     "document_exact_duplicates": DOCUMENT_EXACT_DUPLICATES,
     "late_feed_files": LATE_FEED_FILES,
+    "outage_days": OUTAGE_DAYS,
+    "unavailable_rooms_daily": UNAVAILABLE_ROOMS_DAILY,
 }
