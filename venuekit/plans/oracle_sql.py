@@ -415,6 +415,12 @@ SELECT p.propertycode, days.day, p.rooms, count(od.functionRoomId) AS unavailabl
 FROM props p CROSS JOIN days LEFT JOIN od ON od.propertycode = p.propertycode AND od.day = days.day
 GROUP BY p.propertycode, days.day, p.rooms"""
 
+DOCUMENT_EXACT_DUPLICATES_BY_PROPERTY = """WITH g AS (
+  SELECT propertycode, content, min(doc_id) AS canonical_id, count(*) AS copies FROM source_docs
+  WHERE content IS NOT NULL AND content <> '' GROUP BY propertycode, content HAVING count(*) >= 2)
+SELECT d.propertycode, d.doc_id, g.canonical_id, g.copies FROM source_docs d
+JOIN g ON d.content = g.content AND d.propertycode IS NOT DISTINCT FROM g.propertycode"""
+
 STATEMENTS = {
     "override_values": OVERRIDE_VALUES,
     "strip_line_breaks": STRIP_LINE_BREAKS,
@@ -461,6 +467,7 @@ STATEMENTS = {
     "duplicate_room_keys": DUPLICATE_ROOM_KEYS,
     "feed_dedup": FEED_DEDUP,
     "document_exact_duplicates": DOCUMENT_EXACT_DUPLICATES,
+    "document_exact_duplicates_by_property": DOCUMENT_EXACT_DUPLICATES_BY_PROPERTY,
     "late_feed_files": LATE_FEED_FILES,
     "outage_days": OUTAGE_DAYS,
     "unavailable_rooms_daily": UNAVAILABLE_ROOMS_DAILY,
