@@ -533,3 +533,37 @@ def test_embed_with_supplied_encoder(spark, folder, tmp_path):
     assert all((e is None) == (want_texts[d] is None) for d, (_, e) in rows.items())
     assert all(np.allclose(np.array(e, dtype=float), np.array(got[d], dtype=float))
                for d, (_, e) in rows.items() if e is not None)
+
+
+def test_late_feed_files_with_files_landing_before_extraction(spark, tmp_path):
+    from venuekit.operators.feeds import HEADER_COLUMNS
+    # made-up header files: hand-picked overlaps, then random files of which
+    # about a third are stamped as landing before their extraction
+    t = dt.datetime
+    files = [("f", "A", t(2025, 1, 1), t(2025, 1, 10)), ("g1", "A", t(2025, 1, 20), t(2024, 12, 30)),
+             ("g2", "A", t(2025, 1, 25), t(2025, 1, 5)), ("g3", "A", t(2025, 1, 12), t(2025, 1, 11)),
+             ("g4", "A", t(2025, 1, 3), t(2025, 1, 4)), ("f2", "A", t(2025, 2, 10), t(2025, 2, 1)),
+             ("g5", "A", t(2025, 2, 11), t(2025, 1, 31)), ("g6", "B", t(2025, 1, 20), t(2024, 12, 30)),
+             ("h", "C", t(2025, 3, 1, 10), t(2025, 3, 1, 12)), ("h1", "C", t(2025, 3, 1, 11), t(2025, 3, 1, 11, 30)),
+             ("h2", "C", t(2025, 3, 1, 13), t(2025, 3, 1, 11))]
+    rng = np.random.default_rng(7)
+    for i in range(60):
+        e = t(2025, 4, 1) + dt.timedelta(hours=int(rng.integers(0, 24 * 40)))
+        lag = dt.timedelta(hours=int(rng.integers(-24 * 6, 24 * 9)))
+        files.append((f"r{i}", "D" if i % 2 else " D", e, e + lag))
+    rows = [tuple([p] + [f"room-{i}"] + [None] * (len(HEADER_COLUMNS) - 2) + [name, e, l])
+            for name, p, e, l in files for i in range(2)]
+    schema = ", ".join([f"{c} string" for c in HEADER_COLUMNS]
+                       + ["feed_file string", "extracted_at timestamp_ntz", "loaded_at timestamp_ntz"])
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "room_headers.parquet"))
+
+    want = {}
+    for fn, fp, fe, fl in files:
+        n = sum(1 for gn, gp, ge, gl in files
+                if gp.strip() == fp.strip() and gn != fn and ge > fe and gl < fl)
+        if n:
+            want[fn] = (fe, fl, int((fl - fe).total_seconds()), n)
+    got = {r.feed_file: (r.extracted_at, r.loaded_at, r.lag_seconds, r.overtaken_by)
+           for r in checks.late_feed_files(spark, str(tmp_path)).collect()}
+    assert got == want
+    assert {"f", "f2", "h"} <= set(got)

@@ -171,11 +171,18 @@ def late_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     properties had already landed.
 
     File g overtakes file f when they share a property, g was extracted after
-    f and landed before f. For files that land after they are extracted
-    (the usual case) g's extraction then lies inside f's landing delay, so
-    candidates are found by an equi-join on (property, day) over the days of
-    f's delay, never by pairing all files of a property. Files stamped as
-    landing before their extraction are matched on the property alone."""
+    f and landed before f. Candidates are found by equi-joins on (property,
+    day), never by pairing all files of a property:
+
+    * a file that lands after its extraction (the usual case) can only
+      overtake f if its extraction falls inside f's landing delay, so it is
+      matched on its extraction day against the days of f's delay;
+    * a file stamped as landing before its extraction overtakes f exactly
+      when its reversed interval (landing to extraction) overlaps f's, that
+      is when f's extraction day lies in it or its landing day lies in f's
+      delay; both are day joins.
+
+    The exact condition is then applied to every candidate pair."""
     cleaned = clean_headers(common.headers(spark, data_dir)).where(F.col("propertycode").isNotNull())
     files = cleaned.select("feed_file", "propertycode", "extracted_at", "loaded_at").distinct()
     normal = files.where(F.col("loaded_at") >= F.col("extracted_at"))
@@ -183,13 +190,19 @@ def late_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     f = files.select(F.col("feed_file").alias("f"), "propertycode", F.col("extracted_at").alias("fe"),
                      F.col("loaded_at").alias("fl"))
     f_days = f.withColumn("day", F.explode(F.sequence(F.to_date("fe"), F.to_date("fl"))))
-    g_normal = normal.select(F.col("feed_file").alias("g"), "propertycode", F.col("extracted_at").alias("ge"),
-                             F.col("loaded_at").alias("gl"), F.to_date("extracted_at").alias("day"))
-    g_odd = odd.select(F.col("feed_file").alias("g"), "propertycode", F.col("extracted_at").alias("ge"),
-                       F.col("loaded_at").alias("gl"))
+    f_start = f.withColumn("day", F.to_date("fe"))
+    g = {name: df.select(F.col("feed_file").alias("g"), "propertycode", F.col("extracted_at").alias("ge"),
+                         F.col("loaded_at").alias("gl")) for name, df in (("normal", normal), ("odd", odd))}
+    g_extracted = g["normal"].withColumn("day", F.to_date("ge"))
+    g_reversed_days = g["odd"].withColumn("day", F.explode(F.sequence(F.to_date("gl"), F.to_date("ge"))))
+    g_landed = g["odd"].withColumn("day", F.to_date("gl"))
     cond = (F.col("ge") > F.col("fe")) & (F.col("gl") < F.col("fl")) & (F.col("g") != F.col("f"))
-    pairs = f_days.join(g_normal, ["propertycode", "day"]).where(cond).select("f", "g").unionByName(
-        f.join(g_odd, ["propertycode"]).where(cond).select("f", "g"))
+    keys = ["propertycode", "day"]
+    pairs = (
+        f_days.join(g_extracted, keys).where(cond).select("f", "g")
+        .unionByName(f_start.join(g_reversed_days, keys).where(cond).select("f", "g"))
+        .unionByName(f_days.join(g_landed, keys).where(cond).select("f", "g"))
+    )
     counts = pairs.distinct().groupBy("f").agg(F.count(F.lit(1)).alias("overtaken_by"))
     times = files.select(F.col("feed_file").alias("f"), "extracted_at", "loaded_at").distinct()
     return counts.join(times, "f").select(
