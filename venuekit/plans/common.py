@@ -20,7 +20,10 @@ def setups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "run_settings")
+    """Run settings, read as scanned: one row per run, no per-row work worth
+    spreading, and usually broadcast into the joins that use it (spreading a
+    small table would only add a shuffle to every plan that reads it)."""
+    return read_table(spark, data_dir, "run_settings", spread=False)
 
 
 def source_docs(spark: SparkSession, data_dir: str) -> DataFrame:
