@@ -87,13 +87,12 @@ def write_run_folders(records: DataFrame, settings: DataFrame, root: str,
     landing in a single task."""
     sizes = records.groupBy("RUN_ID").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_slices"))
-    named = (
-        records.join(sizes, "RUN_ID")
-        .join(output_folder_names(settings), records["RUN_ID"] == F.col("_run"))
-        .withColumn("_slice", F.pmod(F.xxhash64(*records.columns), F.col("_slices")))
-    )
+    names = output_folder_names(settings)
+    runs = sizes.join(names, sizes["RUN_ID"] == names["_run"]).select("RUN_ID", "_slices", "output")
+    named = records.join(runs, "RUN_ID").withColumn(
+        "_slice", F.pmod(F.xxhash64(*records.columns), F.col("_slices")))
     (
-        named.repartition("output", "_slice").drop("_run", "RUN_ID", "_slices", "_slice")
+        named.repartition("output", "_slice").drop("RUN_ID", "_slices", "_slice")
         .write.mode("errorifexists").partitionBy("output")
         .option("header", True).option("sep", delimited.LOAD_SEPARATOR).option("escape", "\\").csv(root)
     )
