@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from venuekit.plans import analytics, checks, documents, export, feeds, rooms
 
@@ -567,3 +568,36 @@ def test_late_feed_files_with_files_landing_before_extraction(spark, tmp_path):
            for r in checks.late_feed_files(spark, str(tmp_path)).collect()}
     assert got == want
     assert {"f", "f2", "h"} <= set(got)
+
+
+def test_run_folders_hold_each_runs_records(spark, folder, tmp_path):
+    # small files force several slices per large run
+    records = export.all_run_records(spark, folder)
+    settings = spark.read.parquet(f"{folder}/run_settings.parquet")
+    root = str(tmp_path / "load")
+    export.write_run_folders(records, settings, root, rows_per_file=7)
+    names = {r._run: r.output for r in export.output_folder_names(settings).collect()}
+    want = Counter((names[r.RUN_ID], *[r[c] for c in export.LOAD_NAMES]) for r in records.collect())
+    from venuekit.sources import delimited
+    back = delimited.read_load_file(spark, root, export.LOAD_NAMES).withColumn(
+        "output", F.regexp_extract(F.input_file_name(), r"output=([^/]+)/", 1))
+    got = Counter((r.output, *[r[c] for c in export.LOAD_NAMES]) for r in back.collect())
+    blank = lambda c: Counter(tuple(None if v == "" else v for v in k) for k in c.elements())
+    assert blank(got) == blank(want)
+    # adaptive execution merges small shuffle partitions, and with them the
+    # slices of a small run; without merging, large runs span several files
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    saved = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        split_root = str(tmp_path / "split")
+        export.write_run_folders(records, settings, split_root, rows_per_file=7)
+    finally:
+        spark.conf.set(key, saved)
+    split = delimited.read_load_file(spark, split_root, export.LOAD_NAMES).select(
+        F.regexp_extract(F.input_file_name(), r"output=([^/]+)/", 1).alias("output"), F.input_file_name().alias("f"))
+    files = Counter(r.output for r in split.distinct().collect())
+    per_run = Counter(names[r.RUN_ID] for r in records.collect())
+    assert set(files) == set(per_run)
+    assert all(files[o] <= math.ceil(n / 7) for o, n in per_run.items())
+    assert max(files.values()) > 1
