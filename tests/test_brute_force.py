@@ -601,3 +601,15 @@ def test_run_folders_hold_each_runs_records(spark, folder, tmp_path):
     assert set(files) == set(per_run)
     assert all(files[o] <= math.ceil(n / 7) for o, n in per_run.items())
     assert max(files.values()) > 1
+
+
+def test_semantic_search_over_a_written_vector_table(spark, folder, tmp_path):
+    path = str(tmp_path / "vectors")
+    documents.embed_documents(spark, folder).write.parquet(path)
+    query = "Meeting ROOM with projector and stage"
+    from_table = [tuple(r) for r in documents.semantic_search(spark, folder, query,
+                                                              vectors=spark.read.parquet(path)).collect()]
+    computed = [tuple(r) for r in documents.semantic_search(spark, folder, query).collect()]
+    assert [r[:2] for r in from_table] == [r[:2] for r in computed]
+    assert np.allclose([r[2] for r in from_table], [r[2] for r in computed])
+    assert len(from_table) == 10
