@@ -175,3 +175,32 @@ def test_exact_duplicates_cases(spark):
     docs = spark.createDataFrame(rows, "doc_id long, content string")
     got = {r.doc_id: (r.canonical_id, r.copies) for r in exact_duplicates(docs).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 12: (1, 3), 4: (4, 2), 6: (4, 2), 13: (13, 2), 14: (13, 2)}
+
+
+def test_connected_components_of_made_up_graphs(spark):
+    import random
+
+    from venuekit.operators import graph
+    # made-up graphs: a long chain listed in shuffled order, a cycle, a star,
+    # a self-loop and the same ids in another partition key
+    rnd = random.Random(3)
+    chain = [("A", f"n{i:03d}", f"n{i + 1:03d}") for i in range(60)]
+    rnd.shuffle(chain)
+    edges = chain + [("A", "c1", "c2"), ("A", "c2", "c3"), ("A", "c3", "c1"), ("A", "s0", "s1"), ("A", "s0", "s2"),
+                     ("A", "s0", "s3"), ("A", "x", "x"), ("B", "n000", "n001"), ("B", "n005", "n001")]
+    parent = {}
+
+    def find(v):
+        while parent.setdefault(v, v) != v:
+            v = parent[v]
+        return v
+
+    for g, a, b in edges:
+        if a != b:
+            ra, rb = find((g, a)), find((g, b))
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    want = {v: find(v)[1] for v in list(parent)}
+    df = spark.createDataFrame(edges, "g string, a string, b string")
+    got = {(r.g, r.node): r.component for r in graph.connected_components(df).collect()}
+    assert got == want

@@ -26,6 +26,16 @@ def _normalised(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """True when two (g, lo, hi) edge sets are equal, decided by one job: a
+    full outer join keeping the edges found on one side only."""
+    keys = ["g", "lo", "hi"]
+    one_sided = a.select(*keys, F.lit(True).alias("_a")).join(
+        b.select(*keys, F.lit(True).alias("_b")), keys, "full_outer").where(
+        F.col("_a").isNull() | F.col("_b").isNull())
+    return one_sided.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Connected components of an undirected graph given as (g, a, b).
 
@@ -56,10 +66,9 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
             smin.select("g", F.col("hi").alias("a"), F.col("m").alias("b"))
         )
         e2 = _checkpointed(_normalised(small))
-        changed = e2.join(e, ["g", "lo", "hi"], "left_anti").limit(1).count() + e.join(
-            e2, ["g", "lo", "hi"], "left_anti").limit(1).count()
+        converged = _same_edges(e, e2)
         e = e2
-        if changed == 0:
+        if converged:
             break
     # converged: every component is a star around its smallest node
     centres = e.groupBy("g", "lo").agg(F.lit(1).alias("_"))
