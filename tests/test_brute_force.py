@@ -613,3 +613,16 @@ def test_semantic_search_over_a_written_vector_table(spark, folder, tmp_path):
     assert [r[:2] for r in from_table] == [r[:2] for r in computed]
     assert np.allclose([r[2] for r in from_table], [r[2] for r in computed])
     assert len(from_table) == 10
+
+
+def test_room_history_merged_in_two_loads_equals_one_load(spark, folder, tmp_path):
+    headers = spark.read.parquet(f"{folder}/room_headers.parquet")
+    cut = headers.select(F.percentile_approx("loaded_at", 0.6).alias("t")).first()["t"]
+    for name, part in (("early", headers.where(F.col("loaded_at") <= cut)),
+                       ("late", headers.where(F.col("loaded_at") > cut))):
+        part.write.parquet(str(tmp_path / name / "room_headers.parquet"))
+    table = str(tmp_path / "history")
+    rooms.room_history(spark, str(tmp_path / "early"), table=table)
+    merged = rooms.room_history(spark, str(tmp_path / "late"), table=table)
+    once = rooms.room_history(spark, folder, table=str(tmp_path / "once"))
+    assert Counter(tuple(r) for r in merged.collect()) == Counter(tuple(r) for r in once.collect())

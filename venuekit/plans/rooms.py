@@ -67,8 +67,10 @@ def room_history(spark: SparkSession, data_dir: str, table: str | None = None) -
     new_states = _extraction_states(typed_rooms(spark, data_dir))
     log_root = f"{root}/extraction_states"
     current = read_latest(spark, log_root)
-    log = new_states if current is None else current.unionByName(new_states).dropDuplicates(
-        [*ROOM_KEY, "extracted_at"])
+    # the greatest state wins for a room and extraction, as within one batch,
+    # so merging in any order equals recomputing from all rows
+    log = new_states if current is None else current.unionByName(new_states).groupBy(
+        *ROOM_KEY, "extracted_at").agg(F.max("state").alias("state"))
     write_next_version(spark, log_root, log)
     versions = state.state_changes(read_latest(spark, log_root), ROOM_KEY, "extracted_at")
     write_next_version(spark, f"{root}/versions", versions)
