@@ -626,3 +626,23 @@ def test_room_history_merged_in_two_loads_equals_one_load(spark, folder, tmp_pat
     merged = rooms.room_history(spark, str(tmp_path / "late"), table=table)
     once = rooms.room_history(spark, folder, table=str(tmp_path / "once"))
     assert Counter(tuple(r) for r in merged.collect()) == Counter(tuple(r) for r in once.collect())
+
+
+def test_export_per_property(spark, folder, tmp_path):
+    from venuekit.plans import common
+    from venuekit.sources import delimited
+    rid = common.busiest_run(spark, folder)
+    root = str(tmp_path / "tenants")
+    got = {(r.PROPERTY_CODE, r.UUID): r.records
+           for r in export.export_per_property(spark, folder, rid, output_root=root).collect()}
+    records = export.room_export_records(spark, folder, rid).collect()
+    want = Counter((r.PROPERTY_CODE, r.UUID) for r in records)
+    assert got == dict(want)
+    assert sum(got.values()) == spark.read.parquet(f"{folder}/room_headers.parquet").where(
+        F.col("feed_file") == common.run_settings_row(spark, folder, rid)["header_path"]).count()
+    back = delimited.read_load_file(spark, root, export.LOAD_NAMES).withColumn(
+        "tenant", F.regexp_extract(F.input_file_name(), r"tenant=([^/]+)/", 1))
+    rows = back.collect()
+    assert all(r.tenant.endswith("_" + r.UUID) for r in rows)
+    assert Counter(tuple(r[c] for c in export.LOAD_NAMES) for r in rows) == Counter(
+        tuple(r[c] for c in export.LOAD_NAMES) for r in records)

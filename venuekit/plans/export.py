@@ -98,6 +98,18 @@ def write_run_folders(records: DataFrame, settings: DataFrame, root: str,
     )
 
 
+def with_file_slices(df: DataFrame, folder_col: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Adds ``_slice``: each folder gets one slice per ``rows_per_file`` rows,
+    and a row's slice comes from a hash of the row. Shuffling on (folder,
+    slice) writes a small folder as one file from one task and spreads a very
+    large folder over several tasks and files. ``df`` is read twice (sizes,
+    then rows), so pass a checkpointed or cheap DataFrame."""
+    sizes = df.groupBy(folder_col).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_slices"))
+    return df.join(sizes, folder_col).withColumn(
+        "_slice", F.pmod(F.xxhash64(*df.columns), F.col("_slices"))).drop("_slices")
+
+
 def room_export_all_runs(spark: SparkSession, data_dir: str, label: str = envelope.DEFAULT_LABEL,
                          output_root: str | None = None) -> DataFrame:
     """Load records of every run at once, each row enriched by its own run,
@@ -181,11 +193,13 @@ def export_per_property(
     name holds the property's uuid); returns the record count per property."""
     rid = common.busiest_run(spark, data_dir) if run_id is None else run_id
     h, p, s, settings = common.feeds_of_run(spark, data_dir, rid)
-    records = export_records(h, p, s, settings, label).drop("run_id")
     root = output_root or fresh_folder(spark, "export_per_property")
+    # read twice below (folder sizes, then rows): computed once and
+    # checkpointed to the shared folder
+    records = export_records(h, p, s, settings, label).drop("run_id").checkpoint(eager=True)
+    tenants = records.withColumn("tenant", F.concat_ws("_", F.coalesce("PROPERTY_CODE", F.lit("none")), "UUID"))
     (
-        records.withColumn("tenant", F.concat_ws("_", F.coalesce("PROPERTY_CODE", F.lit("none")), "UUID"))
-        .repartition("tenant")
+        with_file_slices(tenants, "tenant").repartition("tenant", "_slice").drop("_slice")
         .write.mode("errorifexists")
         .partitionBy("tenant")
         .option("header", True)
