@@ -2,6 +2,7 @@
 record. All rows are built here; values are made up for the tests."""
 
 import json
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -204,3 +205,34 @@ def test_connected_components_of_made_up_graphs(spark):
     df = spark.createDataFrame(edges, "g string, a string, b string")
     got = {(r.g, r.node): r.component for r in graph.connected_components(df).collect()}
     assert got == want
+
+
+def test_reachability_of_made_up_graphs(spark):
+    from collections import deque
+
+    from venuekit.operators import graph
+    # made-up directed graphs: a chain, a cycle, a diamond with a shortcut,
+    # a self-loop and the same ids under another partition key
+    edges = [("A", f"n{i:02d}", f"n{i + 1:02d}") for i in range(12)]
+    edges += [("A", "c1", "c2"), ("A", "c2", "c3"), ("A", "c3", "c1"), ("A", "d0", "d1"), ("A", "d0", "d2"),
+              ("A", "d1", "d3"), ("A", "d2", "d3"), ("A", "d3", "d4"), ("A", "d0", "d4"), ("A", "x", "x"),
+              ("B", "n00", "n05"), ("B", "n05", "n00")]
+    out = defaultdict(set)
+    for g, a, b in edges:
+        if a != b:
+            out[(g, a)].add(b)
+    want = {}
+    for (g, src) in list(out):
+        seen, queue = {src: 0}, deque([src])
+        while queue:
+            v = queue.popleft()
+            for w in out.get((g, v), ()):
+                if w not in seen:
+                    seen[w] = seen[v] + 1
+                    queue.append(w)
+        for dst, d in seen.items():
+            if dst != src:
+                want[(g, src, dst)] = d
+    df = spark.createDataFrame(edges, "g string, src string, dst string")
+    got = {(r.g, r.src, r.dst): r.depth for r in graph.reachability(df).collect()}
+    assert got == want

@@ -9,6 +9,8 @@ checkpointed to the shared checkpoint folder, which cuts the lineage so a
 lost executor recomputes at most one round, and keeps plans small.
 """
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,26 +85,28 @@ def reachability(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
 
     Breadth-first: each round extends only the pairs first reached in the
     previous round, so every pair is produced once and cycles end when no new
-    pair appears."""
+    pair appears. Each round's new pairs are checkpointed; the pairs reached
+    so far are the union of those checkpoints, so no round rewrites them."""
     step = edges.where(F.col("src") != F.col("dst")).select("g", "src", "dst").distinct()
     step = _checkpointed(step)
-    reached = step.withColumn("depth", F.lit(1))
-    frontier = reached
+    frontier = step.withColumn("depth", F.lit(1))
+    rounds = [frontier]
     depth = 1
     for _ in range(max_rounds):
         depth += 1
+        reached = functools.reduce(DataFrame.unionByName, rounds).select("g", "src", "dst")
         nxt = (
             frontier.select("g", "src", F.col("dst").alias("via"))
             .join(step.select("g", F.col("src").alias("via"), F.col("dst").alias("dst")), ["g", "via"])
             .where(F.col("dst") != F.col("src"))
             .select("g", "src", "dst")
             .distinct()
-            .join(reached.select("g", "src", "dst"), ["g", "src", "dst"], "left_anti")
+            .join(reached, ["g", "src", "dst"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
         nxt = _checkpointed(nxt)
         if nxt.limit(1).count() == 0:
             break
-        reached = _checkpointed(reached.unionByName(nxt))
+        rounds.append(nxt)
         frontier = nxt
-    return reached
+    return functools.reduce(DataFrame.unionByName, rounds)
