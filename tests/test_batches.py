@@ -1,4 +1,4 @@
-"""Micro-batch output and versioned tables are written once and never
+"""Micro-batch output, versioned tables and load files are written once and never
 overwritten; files of an attempt that did not commit are not read."""
 
 from venuekit.sources.tables import latest_version, read_latest, write_next_version
@@ -31,3 +31,16 @@ def test_versioned_table_ignores_a_failed_write(spark, tmp_path):
     assert [r.k for r in read_latest(spark, root).collect()] == [1]
     assert write_next_version(spark, root, spark.createDataFrame([(2,), (3,)], "k long")) == 2
     assert sorted(r.k for r in read_latest(spark, root).collect()) == [2, 3]
+
+
+def test_load_files_never_replace_an_existing_folder(spark, tmp_path):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from venuekit.sources import delimited
+    path = str(tmp_path / "load")
+    cols = ("A", "B")
+    delimited.sink_delimited(spark.createDataFrame([("1", "x")], "A string, B string"), path)
+    with pytest.raises(AnalysisException):
+        delimited.sink_delimited(spark.createDataFrame([("2", "y")], "A string, B string"), path)
+    assert [tuple(r) for r in delimited.read_load_file(spark, path, cols).collect()] == [("1", "x")]
