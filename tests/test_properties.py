@@ -1,5 +1,6 @@
-"""Properties of the export that must hold for any input: cleaning and
-integer casts follow their rules on generated text, every header row gives
+"""Properties of the export that must hold for any input: cleaning, integer
+casts and the zipping of run parameters follow their rules on generated
+input, every header row gives
 exactly one load record, results do not depend on input partitioning, the
 session's ANSI mode or time zone, strict windows and the valid span tile the
 timeline, and the export plan runs no Python and scans each feed once.
@@ -191,3 +192,36 @@ def test_export_plan_runs_no_python_and_scans_each_feed_once(spark, folder):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     for table in ("room_headers", "room_parts", "room_setups"):
         assert plan.count(f"{table}.parquet") == 1, table
+
+
+# ------------------------------------------------------------ run parameters
+
+def rule_parameters(run_id, codes, uuids, syncs):
+    """Lists zip by position; beyond a shorter list a setting is missing; a
+    repeated code keeps, per setting, the value at its last position that has
+    one."""
+    us, ss = uuids.split(","), syncs.split(",")
+    out = {}
+    for i, code in enumerate(codes.split(",")):
+        u = us[i] if i < len(us) else None
+        s = ss[i] if i < len(ss) else None
+        before = out.get(code, (None, None))
+        out[code] = (before[0] if u is None else u, before[1] if s is None else s)
+    return {(run_id, c): v for c, v in out.items()}
+
+
+comma_list = st.lists(st.sampled_from(["A", "B", "a", " B", "", "CHAMP", "u1", "FULL", "delta"]), min_size=1,
+                      max_size=6).map(",".join)
+
+
+@SLOW
+@given(st.lists(st.tuples(comma_list, comma_list, comma_list), min_size=1, max_size=20))
+def test_run_parameters_follow_the_rule(spark, runs):
+    from venuekit.operators import envelope
+    rows = [(i, c, u, s) for i, (c, u, s) in enumerate(runs)]
+    df = spark.createDataFrame(rows, "run_id long, property_code string, uuid string, sync_type string")
+    got = {(r.run_id, r.property_code): (r.uuid, r.sync_type) for r in envelope.run_parameters(df).collect()}
+    want = {}
+    for row in rows:
+        want.update(rule_parameters(*row))
+    assert got == want
