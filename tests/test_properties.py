@@ -1,9 +1,9 @@
 """Properties of the export that must hold for any input: cleaning, integer
 casts and the zipping of run parameters follow their rules on generated
-input, every header row gives
-exactly one load record, results do not depend on input partitioning, the
-session's ANSI mode or time zone, strict windows and the valid span tile the
-timeline, and the export plan runs no Python and scans each feed once.
+input, every header row gives exactly one load record, results do not depend
+on input partitioning, the session's ANSI mode or time zone, strict windows
+and the valid span tile the timeline, and the export plan runs no Python and
+scans each feed once.
 
 Generated values are made up for the tests."""
 
