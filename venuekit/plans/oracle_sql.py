@@ -421,6 +421,29 @@ DOCUMENT_EXACT_DUPLICATES_BY_PROPERTY = """WITH g AS (
 SELECT d.propertycode, d.doc_id, g.canonical_id, g.copies FROM source_docs d
 JOIN g ON d.content = g.content AND d.propertycode IS NOT DISTINCT FROM g.propertycode"""
 
+COMBINATION_AREA_CHECK = f"""WITH {CURRENT_CTE}, {CLEAN_PARTS_CTE},
+comb AS (
+  SELECT r.run_id, cur.propertycode, cur.functionRoomId, cur.areaInSquareFeet
+  FROM cur JOIN run_settings r ON cur.feed_file = r.header_path WHERE cur.combinationFunctionRoom),
+lines AS (
+  SELECT DISTINCT r.run_id, cp.propertycode, cp.functionRoomId, cp.basefunctionroomid AS part
+  FROM cp JOIN run_settings r ON cp.feed_file = r.parts_path),
+mine AS (
+  SELECT c.propertycode, c.functionRoomId, l.part FROM comb c JOIN lines l
+    ON c.run_id = l.run_id AND c.propertycode = l.propertycode AND c.functionRoomId = l.functionRoomId
+  WHERE l.part IS DISTINCT FROM c.functionRoomId),
+sized AS (
+  SELECT m.propertycode, m.functionRoomId, a.areaInSquareFeet AS part_area FROM mine m
+  LEFT JOIN cur a ON a.propertycode = m.propertycode AND a.functionRoomId = m.part),
+summed AS (
+  SELECT propertycode, functionRoomId, CAST(count(*) AS INTEGER) AS n_parts,
+         count(*) FILTER (WHERE part_area IS NULL) AS missing, sum(CAST(part_area AS DOUBLE)) AS parts_area
+  FROM sized GROUP BY propertycode, functionRoomId)
+SELECT c.propertycode, c.functionRoomId, c.areaInSquareFeet, s.n_parts, s.parts_area
+FROM comb c JOIN summed s ON c.propertycode = s.propertycode AND c.functionRoomId = s.functionRoomId
+WHERE s.missing = 0 AND s.n_parts > 0
+  AND abs(CAST(c.areaInSquareFeet AS DOUBLE) - s.parts_area) > 0.1 * s.parts_area"""
+
 STATEMENTS = {
     "override_values": OVERRIDE_VALUES,
     "strip_line_breaks": STRIP_LINE_BREAKS,
@@ -469,6 +492,7 @@ STATEMENTS = {
     "document_exact_duplicates": DOCUMENT_EXACT_DUPLICATES,
     "document_exact_duplicates_by_property": DOCUMENT_EXACT_DUPLICATES_BY_PROPERTY,
     "late_feed_files": LATE_FEED_FILES,
+    "combination_area_check": COMBINATION_AREA_CHECK,
     "outage_days": OUTAGE_DAYS,
     "unavailable_rooms_daily": UNAVAILABLE_ROOMS_DAILY,
 }
