@@ -646,3 +646,34 @@ def test_export_per_property(spark, folder, tmp_path):
     assert all(r.tenant.endswith("_" + r.UUID) for r in rows)
     assert Counter(tuple(r[c] for c in export.LOAD_NAMES) for r in rows) == Counter(
         tuple(r[c] for c in export.LOAD_NAMES) for r in records)
+
+
+def test_export_volume_by_property(spark, folder):
+    recs = rooms.export_with_extraction(spark, folder).collect()
+    want = defaultdict(lambda: [0, 0])
+    for r in recs:
+        k = (r.PROPERTY_CODE, r.extracted_at.date().replace(day=1))
+        want[k][0] += 1
+        want[k][1] += len(r.JSON_CONTENT.encode("utf-8"))
+    got = {(r.PROPERTY_CODE, r.month): [r.records, r.bytes]
+           for r in rooms.export_volume_by_property(spark, folder).collect()}
+    assert got == dict(want)
+
+
+def test_pipeline_steps_agree(spark, folder):
+    from venuekit.plans import nesting, windows
+    key = lambda r, a, b, c: (r[a], r[b], r[c])
+    docs = Counter((*key(r, "run_id", "propertycode", "functionRoomId"), r.json)
+                   for r in export.json_document(spark, folder).collect())
+    env = Counter((*key(r, "run_id", "propertycode", "functionRoomId"), r.json_blob)
+                  for r in export.build_envelope(spark, folder).collect())
+    load = Counter((*key(r, "run_id", "PROPERTY_CODE", "JSON_ID"), r.JSON_CONTENT)
+                   for r in export.rename_for_load(spark, folder).collect())
+    assert docs == env == load
+    headers = spark.read.parquet(f"{folder}/room_headers.parquet").count()
+    assert nesting.consolidate(spark, folder).count() == headers == sum(load.values())
+    attached = Counter((r.feed_file, r.propertycode, r.functionRoomId, w.get("startDateTime"), w.get("endDateTime"))
+                       for r in windows.attach_outages(spark, folder).collect() for w in json.loads(r.windows))
+    exploded = Counter((r.feed_file, r.propertycode, r.functionRoomId, r.startDateTime, r.endDateTime)
+                       for r in windows.outage_windows(spark, folder).collect())
+    assert attached == exploded
