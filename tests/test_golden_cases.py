@@ -2,7 +2,7 @@
 record. All rows are built here; values are made up for the tests."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -236,3 +236,17 @@ def test_reachability_of_made_up_graphs(spark):
     df = spark.createDataFrame(edges, "g string, src string, dst string")
     got = {(r.g, r.src, r.dst): r.depth for r in graph.reachability(df).collect()}
     assert got == want
+
+
+def test_legacy_joins_equal_the_export_when_ids_are_unique(spark):
+    # made-up run: every room id occurs once, every row has its property
+    headers = [_header("CHAMP", "R1", areainsquarefeet="100", statuscode="AV", startdatetime="2025-01-02",
+                       enddatetime="2025-03-04"),
+               _header("ALPHA", "R2", statuscode="OO", startdatetime="2025-02-01 10:00:00", enddatetime="2025-02-03"),
+               _header("BRAVO", "R3", statuscode="AV")]
+    parts = [("CHAMP", "R1", "R1a", None), ("ALPHA", "R2", "R3", "Third")]
+    setups = [("BRAVO", "R3", "Theatre", "Rows", "120")]
+    h, p, s = _feeds(spark, headers, parts, setups)
+    standard = Counter(tuple(r) for r in export_records(h, p, s, _settings(spark)).collect())
+    legacy = Counter(tuple(r) for r in export_records(h, p, s, _settings(spark), legacy=True).collect())
+    assert standard == legacy and sum(standard.values()) == 3
