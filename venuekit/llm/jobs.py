@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuekit.llm import bpe, licenses, quality_model, quality_rules, sharding, token_files, toxicity
+from venuekit.llm import bpe, licenses, quality_model, quality_rules, sharding, token_files, toxicity, vector_dedup
 from venuekit.llm.columns import fold_of
 from venuekit.llm.labelled import labelled_sample
 from venuekit.sources.scratch import fresh_folder
@@ -88,3 +88,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses that each document names, with the places of the plain phrases."""
     return licenses.scan_licenses(documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Links and component of every embedding, by cosine."""
+    return vector_dedup.link_vectors(read_table(spark, data_dir, "embeddings", spread=False), threshold)

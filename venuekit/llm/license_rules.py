@@ -16,6 +16,8 @@ apache-2.0     | apache      | apache(?:\s+software)?(?:\s+licen[cs]e)?,?\s*(?:v
 gpl-1.0        | general     | gnu\s+general\s+public\s+licen[cs]e,?\s+(?:version\s+|v)1 | gpl-1\.0(?:-only|-or-later|\+)? | gnu\.org/licenses/(?:old-licenses/)?gpl-1\.0
 gpl-2.0        | gpl         | (?:gnu\s+)?gpl\s*,?\s*(?:version\s+|v|-)?2(?:\.0)?      | gpl-2\.0(?:-only|-or-later|\+)? | gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0
 gpl-3.0        | gpl         | (?:gnu\s+)?gpl\s*,?\s*(?:version\s+|v|-)?3(?:\.0)?      | gpl-3\.0(?:-only|-or-later|\+)? | gnu\.org/licenses/gpl-3\.0
+gpl-2.0        | general     | gnu\s+general\s+public\s+licen[cs]e,?\s+(?:version\s+|v)2 | gnu-gpl-2\.0          | gnu\.org/licenses/gpl2
+gpl-3.0        | general     | gnu\s+general\s+public\s+licen[cs]e,?\s+(?:version\s+|v)3 | gnu-gpl-3\.0          | gnu\.org/licenses/gpl3
 gpl            | general     | (?:gnu\s+)?general\s+public                             | gpl                     | gnu\.org/licenses/gpl\.
 lgpl-2.0       | library     | gnu\s+library\s+general\s+public                        | lgpl-2\.0(?:-only|-or-later|\+)? | gnu\.org/licenses/old-licenses/lgpl-2\.0
 lgpl-2.1       | lgpl        | (?:gnu\s+)?lgpl\s*,?\s*(?:version\s+|v|-)?2\.1          | lgpl-2\.1(?:-only|-or-later|\+)? | gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1
@@ -51,10 +53,13 @@ ofl-1.1        | font        | (?:sil\s+)?open\s+font
 odbl-1.0       | database    | open\s+(?:data\s+commons\s+open\s+)?database            | odbl-1\.0               | opendatacommons\.org/licenses/odbl
 odc-by-1.0     | attribution | open\s+data\s+commons\s+attribution                     | odc-by-1\.0             | opendatacommons\.org/licenses/by
 cc0-1.0        | cc0         | cc0(?:\s+1\.0)?(?:\s+universal)?                        | cc0-1\.0                | creativecommons\.org/publicdomain/zero
-cc-by          | cc          | (?:creative\s+commons\s+attribution|cc[\s-]by)(?:\s+[1-4]\.0)? | cc-by-[1-4]\.0   | creativecommons\.org/licenses/by/
+cc-by          | cc          | (?:creative\s+commons\s+attribution|cc[\s-]by(?![\s-][ns]))(?:\s+[1-4]\.0)? | cc-by-[1-4]\.0   | creativecommons\.org/licenses/by/
 cc-by-sa       | sharealike  | creative\s+commons\s+attribution[\s-]+sharealike        | cc-by-sa-[1-4]\.0       | creativecommons\.org/licenses/by-sa
+cc-by-sa       | by-sa       | cc[\s-]by-sa(?:\s+[1-4]\.0)?                            | cc-by-sa                | creativecommons\.org/licenses/sa
 cc-by-nc       | noncommercial | creative\s+commons\s+attribution[\s-]+noncommercial   | cc-by-nc-[1-4]\.0       | creativecommons\.org/licenses/by-nc/
+cc-by-nc       | by-nc       | cc[\s-]by-nc(?:-(?:sa|nd))?(?:\s+[1-4]\.0)?             | cc-by-nc                | creativecommons\.org/licenses/nc
 cc-by-nd       | noderiv     | creative\s+commons\s+attribution[\s-]+noderiv(?:ative)?s? | cc-by-nd-[1-4]\.0     | creativecommons\.org/licenses/by-nd
+cc-by-nd       | by-nd       | cc[\s-]by-nd(?:\s+[1-4]\.0)?                            | cc-by-nd                | creativecommons\.org/licenses/nd
 ms-pl          | microsoft   | microsoft\s+public                                      | ms-pl                   | opensource\.org/licenses/ms-pl
 ms-rl          | microsoft   | microsoft\s+reciprocal                                  | ms-rl                   | opensource\.org/licenses/ms-rl
 openssl        | openssl     | openssl                                                 | openssl                 | openssl\.org/source/license

@@ -1,10 +1,10 @@
 """Toxic passages by maximum-scoring segments.
 
-Tokens are the beginnings of words, so that inflected and compound forms share
-the evidence of their stem. ``fit`` counts in how many toxic and other labelled
+Tokens are words and the beginnings of longer words, so that inflected and
+compound forms share the evidence of their stem. ``fit`` counts in how many toxic and other labelled
 documents each token occurs and turns the counts into log-odds with a Dirichlet
 prior that is proportional to the token's overall frequency. A word scores the
-log-odds of its most significant beginning, or a small negative number if it
+log-odds of its most significant token, or a small negative number if it
 has none.
 
 ``score`` then finds, in one pass over a text, every maximal segment of
@@ -62,7 +62,8 @@ class WordScores(dict):
         self.tokens = tokens
 
     def __missing__(self, word: str) -> float:
-        known = [self.tokens[word[:k]] for k in STEMS if len(word) >= k and word[:k] in self.tokens]
+        tokens = [word] + [word[:k] + "-" for k in STEMS if len(word) > k]
+        known = [self.tokens[t] for t in tokens if t in self.tokens]
         found = max(known, key=lambda x: x[1])[0] if known else BACKGROUND
         if len(self) >= CACHED_WORDS:
             self.clear()
@@ -127,7 +128,8 @@ def token_scores(sample: DataFrame, label: str) -> dict[str, tuple[float, float]
     toxic = F.col(label) == 1
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     tokens = F.array_distinct(F.flatten(F.array(*(
-        F.expr(f"transform(filter(words, w -> char_length(w) >= {k}), w -> left(w, {k}))") for k in STEMS))))
+        "words", *(F.expr(f"transform(filter(words, w -> char_length(w) > {k}), w -> left(w, {k}) || '-')")
+                   for k in STEMS)))))
     counts = (
         sample.select(label, words.alias("words")).select(label, F.explode(tokens).alias("token"))
         .groupBy("token").agg(F.count_if(toxic).alias("bad"), F.count_if(~toxic).alias("good"))
