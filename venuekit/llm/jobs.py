@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuekit.llm import bpe, licenses, quality_model, quality_rules, sharding, token_files, toxicity, vector_dedup
+from venuekit.llm import bpe, jaccard_join, licenses, mixing, quality_model, quality_rules, sharding, token_files, toxicity, vector_dedup
 from venuekit.llm.columns import fold_of
 from venuekit.llm.labelled import labelled_sample
 from venuekit.sources.scratch import fresh_folder
@@ -93,3 +93,13 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Links and component of every embedding, by cosine."""
     return vector_dedup.link_vectors(read_table(spark, data_dir, "embeddings", spread=False), threshold)
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str, threshold: float = 0.9, size: int = 3) -> DataFrame:
+    """Component of every document under Jaccard similarity of word shingles."""
+    return jaccard_join.jaccard_components(documents(spark, data_dir), threshold, size)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents sampled to flattened shares of sources, languages and topics."""
+    return mixing.mix(documents(spark, data_dir)).select("doc_id", "source", "lang", "keep_probability")

@@ -131,7 +131,8 @@ def token_scores(sample: DataFrame, label: str) -> dict[str, tuple[float, float]
         "words", *(F.expr(f"transform(filter(words, w -> char_length(w) > {k}), w -> left(w, {k}) || '-')")
                    for k in STEMS)))))
     counts = (
-        sample.select(label, words.alias("words")).select(label, F.explode(tokens).alias("token"))
+        # explode() would add a filter that computes the tokens twice
+        sample.select(label, words.alias("words")).select(label, F.explode_outer(tokens).alias("token"))
         .groupBy("token").agg(F.count_if(toxic).alias("bad"), F.count_if(~toxic).alias("good"))
         .where("bad + good >= 3")
     )
