@@ -14,8 +14,6 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
-
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -38,7 +36,7 @@ def _same_edges(a: DataFrame, b: DataFrame) -> bool:
     return one_sided.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (g, a, b).
 
     ``g`` is a partition key (components never span two values of it). The
@@ -50,7 +48,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     pairs of a component, and the number of rounds grows with the log of the
     component size."""
     e = _checkpointed(_normalised(edges))
-    for _ in range(max_rounds):
+    while True:
         # large star: every node links its larger neighbours to its smallest
         # neighbour (or itself)
         both = e.select("g", F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
@@ -79,7 +77,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     )
 
 
-def reachability(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def reachability(edges: DataFrame) -> DataFrame:
     """All (g, src, dst, depth) with dst reachable from src along directed
     edges (g, src, dst), dst != src, depth the least number of edges.
 
@@ -92,7 +90,7 @@ def reachability(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     frontier = step.withColumn("depth", F.lit(1))
     rounds = [frontier]
     depth = 1
-    for _ in range(max_rounds):
+    while True:
         depth += 1
         reached = functools.reduce(DataFrame.unionByName, rounds).select("g", "src", "dst")
         nxt = (

@@ -9,10 +9,10 @@ rows is reduced map-side before the shuffle instead of landing in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from venuekit.sources.tables import read_latest, write_next_version
+from venuekit.sources.tables import merge_into
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -32,14 +32,7 @@ def upsert_latest(
     """Merge ``updates`` into the versioned table at ``root`` so each key
     keeps its latest row by ``order``. Merging the same rows again, or in
     another order, gives the same table."""
-    current = read_latest(spark, root)
-    rows = updates if current is None else current.unionByName(updates)
-    write_next_version(spark, root, latest_per_key(rows, keys, order))
-    return read_latest(spark, root)
-
-
-def state_struct(columns: Sequence[str]) -> Column:
-    return F.struct(*columns)
+    return merge_into(spark, root, updates, lambda rows: latest_per_key(rows, keys, order))
 
 
 def state_changes(

@@ -207,7 +207,7 @@ def late_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     times = files.select(F.col("feed_file").alias("f"), "extracted_at", "loaded_at").distinct()
     return counts.join(times, "f").select(
         F.col("f").alias("feed_file"), "extracted_at", "loaded_at",
-        (F.unix_timestamp("loaded_at") - F.unix_timestamp("extracted_at")).cast("bigint").alias("lag_seconds"),
+        F.expr("timestampdiff(SECOND, extracted_at, loaded_at)").alias("lag_seconds"),
         "overtaken_by")
 
 

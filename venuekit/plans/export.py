@@ -15,6 +15,7 @@ from venuekit.operators.export import (
 from venuekit.plans import common
 from venuekit.sources import delimited
 from venuekit.sources.scratch import checkpoint_root, fresh_folder
+from venuekit.sources.tables import read_if_exists
 
 LOAD_NAMES = tuple(t for _, t in conform.LOAD_COLUMNS)
 
@@ -91,11 +92,8 @@ def write_run_folders(records: DataFrame, settings: DataFrame, root: str,
     runs = sizes.join(names, sizes["RUN_ID"] == names["_run"]).select("RUN_ID", "_slices", "output")
     named = records.join(runs, "RUN_ID").withColumn(
         "_slice", F.pmod(F.xxhash64(*records.columns), F.col("_slices")))
-    (
-        named.repartition("output", "_slice").drop("RUN_ID", "_slices", "_slice")
-        .write.mode("errorifexists").partitionBy("output")
-        .option("header", True).option("sep", delimited.LOAD_SEPARATOR).option("escape", "\\").csv(root)
-    )
+    files = named.repartition("output", "_slice").drop("RUN_ID", "_slices", "_slice")
+    delimited.load_writer(files).partitionBy("output").csv(root)
 
 
 def with_file_slices(df: DataFrame, folder_col: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -198,15 +196,8 @@ def export_per_property(
     # checkpointed to the shared folder
     records = export_records(h, p, s, settings, label).drop("run_id").checkpoint(eager=True)
     tenants = records.withColumn("tenant", F.concat_ws("_", F.coalesce("PROPERTY_CODE", F.lit("none")), "UUID"))
-    (
-        with_file_slices(tenants, "tenant").repartition("tenant", "_slice").drop("_slice")
-        .write.mode("errorifexists")
-        .partitionBy("tenant")
-        .option("header", True)
-        .option("sep", delimited.LOAD_SEPARATOR)
-        .option("escape", "\\")
-        .csv(root)
-    )
+    files = with_file_slices(tenants, "tenant").repartition("tenant", "_slice").drop("_slice")
+    delimited.load_writer(files).partitionBy("tenant").csv(root)
     written = delimited.read_load_file(spark, root, LOAD_NAMES)
     return written.groupBy("PROPERTY_CODE", "UUID").agg(F.count(F.lit(1)).alias("records")).select(
         "PROPERTY_CODE", "UUID", "records"
@@ -225,6 +216,7 @@ def export_run_files(
     run_date: _dt.date,
     label: str = envelope.DEFAULT_LABEL,
     run_id: int = 0,
+    rerun: bool = False,
 ) -> DataFrame:
     """The export job over files: read the run's three headed pipe-delimited
     feeds as strings, export them, write one headed caret-delimited file to
@@ -232,11 +224,18 @@ def export_run_files(
     three inputs to the consumed-inputs table ``<output_root>/consumed_inputs``.
     Inputs are never deleted, and an existing load folder is never replaced:
     the write fails if the folder exists (a second export of the same tenant
-    list on the same day needs another output root).
+    list on the same day needs another output root). Inputs that the table
+    lists as consumed are refused unless ``rerun`` is set.
 
     ``property_code``, ``uuid`` and ``sync_type`` are the run's comma lists.
     Returns the written load records, read back."""
     tag = F.lit(run_id).cast("bigint").alias("run_id")
+    consumed_inputs = f"{output_root.rstrip('/')}/consumed_inputs"
+    before = read_if_exists(spark, consumed_inputs)
+    if before is not None and not rerun:
+        again = before.where(F.col("path").isin(header_file, parts_file, setup_file)).select("path").first()
+        if again is not None:
+            raise ValueError(f"{again['path']} was exported before; set rerun to export it again")
 
     def feed(path: str) -> DataFrame:
         return delimited.scan_delimited(spark, path).select(tag, "*", F.lit(path).alias("feed_file"))
@@ -250,5 +249,5 @@ def export_run_files(
         [(run_id, kind, path, run_date) for kind, path in
          (("header", header_file), ("parts", parts_file), ("setup", setup_file))],
         "run_id long, kind string, path string, run_date date")
-    consumed.write.mode("append").parquet(f"{output_root.rstrip('/')}/consumed_inputs")
+    consumed.write.mode("append").parquet(consumed_inputs)
     return delimited.read_load_file(spark, target, LOAD_NAMES)

@@ -9,7 +9,7 @@ from venuekit.operators import conform, envelope, state
 from venuekit.operators.export import clean_headers, export_records, typed_headers
 from venuekit.plans import common
 from venuekit.sources.scratch import checkpoint_root, fresh_folder
-from venuekit.sources.tables import read_latest, write_next_version
+from venuekit.sources.tables import merge_into, read_latest, write_next_version
 
 ROOM_KEY = ("propertycode", "functionRoomId")
 
@@ -66,13 +66,11 @@ def room_history(spark: SparkSession, data_dir: str, table: str | None = None) -
     root = table or fresh_folder(spark, "room_history")
     new_states = _extraction_states(typed_rooms(spark, data_dir))
     log_root = f"{root}/extraction_states"
-    current = read_latest(spark, log_root)
     # the greatest state wins for a room and extraction, as within one batch,
     # so merging in any order equals recomputing from all rows
-    log = new_states if current is None else current.unionByName(new_states).groupBy(
-        *ROOM_KEY, "extracted_at").agg(F.max("state").alias("state"))
-    write_next_version(spark, log_root, log)
-    versions = state.state_changes(read_latest(spark, log_root), ROOM_KEY, "extracted_at")
+    log = merge_into(spark, log_root, new_states, lambda rows: rows.groupBy(*ROOM_KEY, "extracted_at").agg(
+        F.max("state").alias("state")))
+    versions = state.state_changes(log, ROOM_KEY, "extracted_at")
     write_next_version(spark, f"{root}/versions", versions)
     out = read_latest(spark, f"{root}/versions")
     return out.select(*ROOM_KEY, "version", "valid_from", "valid_to", "state.status",
@@ -85,10 +83,10 @@ def room_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     h, _, _, s = common.feeds_of_all_runs(spark, data_dir)
     typed = typed_headers(h, ("run_id",), ("extracted_at",))
     looked = envelope.lookup_with_default(typed, envelope.run_parameters(s))
-    full = looked.where((F.col("sync_type") == "FULL") & F.col("propertycode").isNotNull()
-                        & F.col("functionRoomId").isNotNull())
-    states = _extraction_states(full)
-    extractions = states.select("propertycode", "extracted_at").distinct()
+    full = looked.where((F.col("sync_type") == "FULL") & F.col("propertycode").isNotNull())
+    # a file whose rows all lack a room id is an extraction too: all rooms are gone
+    extractions = full.select("propertycode", "extracted_at").distinct()
+    states = _extraction_states(full.where(F.col("functionRoomId").isNotNull()))
     w = Window.partitionBy("propertycode").orderBy("extracted_at")
     steps = extractions.select("propertycode", F.col("extracted_at"),
                                F.lag("extracted_at").over(w).alias("previous"))

@@ -1,6 +1,7 @@
 """Landed tables: one parquet dataset per table name inside a folder."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,51 +25,79 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     return df
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at ``path``, or None if there is no such path. Any
+    other failure to read it is raised: it must not pass for an empty table."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 # Persistent tables kept as versioned parquet folders. Layout below a root:
 #   <root>/data/version=<n>/attempt=<token>/   one folder per write attempt
 #   <root>/_versions/                         (version, attempt) of each completed write
 # A merge writes a new version to a fresh attempt folder and records it in
 # the version table only after the write has committed. Nothing is rewritten
 # or deleted: a failed write leaves an unrecorded folder that no reader sees,
-# and the next write uses a new attempt folder. Finding the newest version
-# reads the small version table, not the data.
+# and the next write uses a new attempt folder. Two merges at the same time
+# record two writes of one version; readers take the rows of both. Finding the
+# newest version reads the small version table, not the data.
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root.rstrip('/')}/_versions")
-    except AnalysisException:
-        return None
-
-
-def _latest(spark: SparkSession, root: str):
-    versions = _versions(spark, root)
+def _latest(spark: SparkSession, root: str) -> tuple[int, list[str]] | None:
+    """The newest version and its writes, one for each merge at that time."""
+    versions = read_if_exists(spark, f"{root.rstrip('/')}/_versions")
     if versions is None:
         return None
-    return versions.orderBy(F.desc("version"), F.asc("attempt")).select("version", "attempt").first()
+    row = versions.groupBy("version").agg(F.sort_array(F.collect_set("attempt")).alias("attempts")).orderBy(
+        F.desc("version")).first()
+    return None if row is None else (int(row["version"]), row["attempts"])
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Number of the newest complete version, or None for a new table."""
-    row = _latest(spark, root)
-    return None if row is None else int(row["version"])
+    newest = _latest(spark, root)
+    return None if newest is None else newest[0]
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest version of a versioned table, or None if it has none."""
-    row = _latest(spark, root)
-    if row is None:
+    newest = _latest(spark, root)
+    if newest is None:
         return None
-    return spark.read.parquet(f"{root.rstrip('/')}/data/version={row['version']}/attempt={row['attempt']}")
+    version, attempts = newest
+    return spark.read.parquet(*(f"{root.rstrip('/')}/data/version={version}/attempt={a}" for a in attempts))
 
 
-def write_next_version(spark: SparkSession, root: str, df: DataFrame) -> int:
-    """Write ``df`` as the next version of the table and return its number."""
-    current = latest_version(spark, root)
-    version = 1 if current is None else current + 1
+def write_next_version(spark: SparkSession, root: str, df: DataFrame, version: int | None = None) -> int:
+    """Write ``df`` as the next version of the table (or as ``version``) and
+    return its number."""
+    if version is None:
+        version = (latest_version(spark, root) or 0) + 1
     # a letter first keeps the token a string when folder names are read back
     attempt = f"a{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/data/version={version}/attempt={attempt}")
     spark.createDataFrame([(version, attempt)], "version long, attempt string").write.mode("append").parquet(
         f"{root.rstrip('/')}/_versions")
     return version
+
+
+def merge_into(
+    spark: SparkSession, root: str, updates: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge ``updates`` into the versioned table and return its rows.
+
+    ``reduce`` brings rows to one per key and must not depend on their order,
+    nor on how often it is applied. Then merges may run at the same time: what
+    two of them write as one version is reduced by the next reader, and a merge
+    that finds a newer version than its own when it is done merges again."""
+    while True:
+        base = latest_version(spark, root) or 0
+        current = read_latest(spark, root) if base else None
+        write_next_version(
+            spark, root, reduce(updates if current is None else current.unionByName(updates)), base + 1)
+        if latest_version(spark, root) == base + 1:
+            return reduce(read_latest(spark, root))

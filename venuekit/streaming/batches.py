@@ -14,16 +14,14 @@ recorded, so readers never see its files.
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuekit.sources.tables import read_if_exists
+
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root.rstrip('/')}/_commits")
-    except AnalysisException:
-        return None
+    return read_if_exists(spark, f"{root.rstrip('/')}/_commits")
 
 
 def committed_folder(spark: SparkSession, root: str, batch_id: int) -> str | None:
