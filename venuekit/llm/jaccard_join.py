@@ -2,13 +2,15 @@
 with a token-group matrix.
 
 1. Similar documents are partitioned into groups: documents share a group if
-   the smallest shingle hash of their sets is the same.
+   the smallest shingle hash of their sets is the same and their sets have
+   about the same size.
 2. The matrix holds, for each shingle, the groups in whose token union it is.
    Both sides of a pair above the threshold must share shingles among the first
    ones of any common order, so only these are stored; frequent shingles come
    last in that order and rarely get in.
 3. The overlap of two groups' unions bounds the overlap of any of their
-   documents. Only pairs of groups that reach the least overlap are opened.
+   documents. Only pairs of groups that reach the least overlap, and whose
+   sizes allow a match, are opened.
 4. Opened groups are compared exactly: the shingle sets become a 0/1 matrix
    whose product with itself gives all intersections. Large groups are compared
    in blocks of bounded size, each in a task of its own.
@@ -38,7 +40,9 @@ FREQUENT = 3
 #: Frequent shingles shared with the executors, at most.
 FREQUENT_KEPT = 400_000
 #: Share of a set that two documents must have in common among its first shingles.
-DEPTH = 0.04
+DEPTH = 0.06
+#: Ratio of the largest to the smallest set in a group.
+SPREAD = 1.25
 #: Shingles of one side of a comparison, about.
 BLOCK = 400_000
 #: Columns of the 0/1 matrix that are multiplied at once.
@@ -89,9 +93,9 @@ def overlap_needed(size: np.ndarray | int, threshold: float):
     return np.ceil(np.round(size * threshold, 6)).astype(int)
 
 
-def first_shared(size):
+def first_shared(size: int, threshold: float) -> int:
     """How many of these must be among the first shingles."""
-    return 1 + np.floor(size * DEPTH).astype(int)
+    return min(int(overlap_needed(size, threshold)), 2 + int(size * DEPTH))
 
 
 def links_within(ids: np.ndarray, held: np.ndarray, threshold: float) -> np.ndarray:
@@ -142,10 +146,11 @@ def jaccard_components(
                 known = np.zeros(n, bool)
                 if len(common):
                     known = common[np.minimum(np.searchsorted(common, held), len(common) - 1)] == held
-                take = n - int(overlap_needed(n, threshold)) + int(first_shared(n))
+                take = n - int(overlap_needed(n, threshold)) + first_shared(n, threshold)
                 firsts.append(np.concatenate([held[~known], held[known]])[:take])
                 # copies of a much repeated text differ in rare shingles, so these don't choose its group
-                groups.append(int(held[known][0] if 2 * known.sum() >= n else held[0]))
+                least = held[known][0] if 2 * known.sum() >= n else held[0]
+                groups.append(hash((int(least), int(np.log(n) / np.log(SPREAD)))))
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "n": batch["shingles"].map(len), "a": batch["a"], "b": batch["b"],
                 "grp": pd.array(groups, "Int64"), "firsts": firsts})
@@ -161,16 +166,22 @@ def jaccard_components(
     distinct = sets.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("doc_id")).select("a", "b", "doc_id")
     distinct = distinct.checkpoint()
     members = sets.where(f"n >= {least}").join(distinct.select("doc_id"), "doc_id").select("doc_id", "n", "grp", "firsts")
-    groups = members.groupBy("grp").agg(F.count("*").alias("docs"), F.sum("n").alias("weight"), F.min("n").alias("least"))
+    groups = members.groupBy("grp").agg(
+        F.count("*").alias("docs"), F.sum("n").alias("weight"), F.min("n").alias("least"),
+        F.max("n").alias("most"))
     groups = groups.withColumn("blocks", F.ceil(F.col("weight") / BLOCK).cast("int")).checkpoint()
 
     matrix = members.select("grp", F.explode("firsts").alias("shingle")).distinct()
+    x_side, y_side = (groups.select(*(F.col(c).alias(f"{side}_{c}") for c in ("grp", "least", "most", "blocks")))
+                      for side in "xy")
+    smaller = F.least("x_least", "y_least")
     opened = (
         matrix.alias("x").join(matrix.alias("y"), "shingle").where("x.grp < y.grp")
         .groupBy(F.col("x.grp").alias("x"), F.col("y.grp").alias("y")).count()
-        .join(groups.select(F.col("grp").alias("x"), F.col("least").alias("x_least"), F.col("blocks").alias("x_blocks")), "x")
-        .join(groups.select(F.col("grp").alias("y"), F.col("least").alias("y_least"), F.col("blocks").alias("y_blocks")), "y")
-        .where(F.col("count") >= 1 + F.floor(F.least("x_least", "y_least") * DEPTH))
+        .join(x_side, F.col("x") == F.col("x_grp")).join(y_side, F.col("y") == F.col("y_grp"))
+        .where(F.col("count") >= F.least(F.ceil(F.round(smaller * threshold, 6)), 2 + F.floor(smaller * DEPTH)))
+        .where((F.col("x_most") >= F.col("y_least") * (threshold - 1e-9))
+               & (F.col("y_most") >= F.col("x_least") * (threshold - 1e-9)))
         .select("x", "y", "x_blocks", "y_blocks")
         .union(groups.where("docs > 1").select("grp", "grp", "blocks", "blocks"))
         .withColumn("x_block", F.explode(F.expr("sequence(0, x_blocks - 1)")))
