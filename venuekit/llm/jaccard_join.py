@@ -40,7 +40,7 @@ FREQUENT = 3
 #: Frequent shingles shared with the executors, at most.
 FREQUENT_KEPT = 400_000
 #: Share of a set that two documents must have in common among its first shingles.
-DEPTH = 0.06
+DEPTH = 0.04
 #: Ratio of the largest to the smallest set in a group.
 SPREAD = 1.25
 #: Shingles of one side of a comparison, about.
@@ -165,13 +165,14 @@ def jaccard_components(
     least = int(np.ceil(threshold / (1 - threshold) - 1e-9)) if threshold < 1 else 1 << 40
     distinct = sets.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("doc_id")).select("a", "b", "doc_id")
     distinct = distinct.checkpoint()
-    members = sets.where(f"n >= {least}").join(distinct.select("doc_id"), "doc_id").select("doc_id", "n", "grp", "firsts")
+    members = sets.where(f"n >= {least}").join(distinct.select("doc_id"), "doc_id").select("doc_id", "n", "grp")
     groups = members.groupBy("grp").agg(
         F.count("*").alias("docs"), F.sum("n").alias("weight"), F.min("n").alias("least"),
         F.max("n").alias("most"))
     groups = groups.withColumn("blocks", F.ceil(F.col("weight") / BLOCK).cast("int")).checkpoint()
 
-    matrix = members.select("grp", F.explode("firsts").alias("shingle")).distinct()
+    # equal sets add nothing to a union, so they needn't be told apart here
+    matrix = sets.where(f"n >= {least}").select("grp", F.explode("firsts").alias("shingle")).distinct()
     x_side, y_side = (groups.select(*(F.col(c).alias(f"{side}_{c}") for c in ("grp", "least", "most", "blocks")))
                       for side in "xy")
     smaller = F.least("x_least", "y_least")
