@@ -70,10 +70,10 @@ def lower_ascii(text: Column) -> Column:
         F.lower(text))
 
 
-def with_shingles(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id and shingles of ``docs`` (doc_id, text)."""
+def with_shingles(docs: DataFrame, size: int, *others: str) -> DataFrame:
+    """doc_id, shingles and the columns ``others`` of ``docs`` (doc_id, text, ...)."""
     words, hashes = shingles(lower_ascii(F.col("text")), size)
-    return docs.select("doc_id", words.alias("words")).select("doc_id", hashes.alias("shingles"))
+    return docs.select("doc_id", *others, words.alias("words")).select("doc_id", *others, hashes.alias("shingles"))
 
 
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
@@ -137,7 +137,8 @@ def jaccard_components(
         common = frequent.value
         for batch in batches:
             groups, firsts = [], []
-            for held in batch["shingles"]:
+            # equal sets add nothing to their group's union, so one of them in a batch gives its shingles
+            for held, again in zip(batch["shingles"], batch.duplicated(["a", "b"])):
                 n = len(held)
                 if not n:
                     groups.append(None)
@@ -147,7 +148,7 @@ def jaccard_components(
                 if len(common):
                     known = common[np.minimum(np.searchsorted(common, held), len(common) - 1)] == held
                 take = n - int(overlap_needed(n, threshold)) + first_shared(n, threshold)
-                firsts.append(np.concatenate([held[~known], held[known]])[:take])
+                firsts.append(held[:0] if again else np.concatenate([held[~known], held[known]])[:take])
                 # copies of a much repeated text differ in rare shingles, so these don't choose its group
                 least = held[known][0] if 2 * known.sum() >= n else held[0]
                 groups.append(hash((int(least), int(np.log(n) / np.log(SPREAD)))))
@@ -171,8 +172,9 @@ def jaccard_components(
         F.max("n").alias("most"))
     groups = groups.withColumn("blocks", F.ceil(F.col("weight") / BLOCK).cast("int")).checkpoint()
 
-    # equal sets add nothing to a union, so they needn't be told apart here
-    matrix = sets.where(f"n >= {least}").select("grp", F.explode("firsts").alias("shingle")).distinct()
+    # placed by shingle before it is reduced, the matrix is shuffled once for the distinct rows and the join
+    matrix = sets.where(f"n >= {least}").select("grp", F.explode("firsts").alias("shingle")).repartition(
+        "shingle").distinct()
     x_side, y_side = (groups.select(*(F.col(c).alias(f"{side}_{c}") for c in ("grp", "least", "most", "blocks")))
                       for side in "xy")
     smaller = F.least("x_least", "y_least")
@@ -193,12 +195,15 @@ def jaccard_components(
     )
     sides = opened.select("task", F.col("x").alias("grp"), F.col("x_block").alias("block")).union(
         opened.select("task", "y", "y_block")).distinct()
-    work = (
+    # written as a table, so that Spark knows its size and needn't shuffle the texts to meet a small one
+    work_path = fresh_folder(spark, "shingle-tasks")
+    (
         members.select("doc_id", "n", "grp").join(groups.select("grp", "blocks"), "grp")
         .select("doc_id", "n", "grp", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)").alias("block"))
         .join(sides, ["grp", "block"]).select("task", F.xxhash64("task").alias("task_hash"), "doc_id", "n")
-        .checkpoint()
+        .write.parquet(work_path)
     )
+    work = spark.read.parquet(work_path)
 
     def compare_all(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["task", "doc_id"], ignore_index=True)
@@ -207,14 +212,13 @@ def jaccard_components(
         found = [links_within(ids[i:j], held[i:j], threshold) for i, j in zip(starts, [*starts[1:], len(task)])]
         return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
-    # only documents of opened groups are read again for their whole sets; small
-    # comparisons share a batch
-    again = with_shingles(docs.join(work.select("doc_id").distinct(), "doc_id", "left_semi"), size)
+    # only documents of opened groups are read again for their whole sets; texts
+    # travel, as they are smaller than their shingles; small comparisons share a batch
     batches = 1 + (work.agg(F.sum("n")).first()[0] or 0) // BLOCK
-    links = (
-        work.join(again, "doc_id").select(F.pmod("task_hash", F.lit(batches)).alias("batch"), "task", "doc_id", "shingles")
-        .groupBy("batch").applyInPandas(compare_all, "a long, b long")
-    )
+    opened_texts = docs.join(work, "doc_id").select(
+        F.pmod("task_hash", F.lit(batches)).alias("batch"), "task", "doc_id", "text").repartition("batch")
+    links = with_shingles(opened_texts, size, "batch", "task").groupBy("batch").applyInPandas(
+        compare_all, "a long, b long")
     components = component_ids(links)
     copies = distinct.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "a", "b", F.coalesce("component", "doc_id").alias("component")).checkpoint()
