@@ -74,6 +74,8 @@ def test_mixing_moves_shares_towards_targets(spark):
     mixed = mixing.mix(docs).groupBy("source").count().toPandas().set_index("source")["count"]
     assert mixed["small"] / mixed.sum() > 0.11
     assert mixing.mix(docs.where("false")).count() == 0
+    clashing = docs.selectExpr("*", "1 as cell", "2 as topic", "3 as tokens", "4 as keep_probability")
+    assert mixing.mix(clashing).where("cell = 1 and topic = 2 and tokens = 3").count() == mixing.mix(docs).count()
 
 
 def near_copies(draw):

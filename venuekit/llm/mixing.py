@@ -17,6 +17,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuekit.llm.columns import fresh_name
+
 #: Sweeps end when no share is further than this from its target.
 CLOSE = 1e-3
 #: Sweeps between two checks.
@@ -74,13 +76,16 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
 
 def mix(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, text: str = "text",
         doc_id: str = "doc_id") -> DataFrame:
-    """The sampled rows of ``docs`` with their columns and ``keep_probability``.
+    """The sampled rows of ``docs`` with their columns and ``keep_probability``,
+    which replaces a column of that name.
 
     ``docs`` has the columns source and lang; ``targets`` may give (value,
     target) for source, lang and topic, and defaults to flattened shares."""
-    marked = docs.withColumn("topic__", topic(F.coalesce(F.col(text), F.lit(""))))
+    docs = docs.drop("keep_probability")
+    own_topic, own_cell, cell = fresh_name("topic"), fresh_name("own_cell"), fresh_name("cell")
+    marked = docs.withColumn(own_topic, topic(F.coalesce(F.col(text), F.lit(""))))
     tokens = F.greatest(F.lit(1), F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S+")))
-    cells = marked.groupBy("source", "lang", F.col("topic__").alias("topic")).agg(
+    cells = marked.select("source", "lang", F.col(own_topic).alias("topic"), text).groupBy("source", "lang", "topic").agg(
         F.sum(tokens).cast("double").alias("tokens")).checkpoint()
     if cells.isEmpty():
         return docs.withColumn("keep_probability", F.lit(1.0))
@@ -89,13 +94,13 @@ def mix(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, text: s
     rates = rake(cells, wanted).withColumn("factor", factor)
     whole = rates.agg((1 / F.sum("tokens")).alias("even"), F.max("factor").alias("most"))
     rates = rates.join(F.broadcast(whole)).select(
-        F.struct("source", "lang", "topic").alias("cell"),
+        F.struct("source", "lang", "topic").alias(cell),
         F.least(F.lit(1.0), F.col("factor") / F.least("most", F.col("even") * LARGEST)).alias("keep_probability"))
     rates = rates.checkpoint()
     drawn = F.pmod(F.xxhash64(F.lit("mix"), F.col(doc_id)), F.lit(1 << 30)) / float(1 << 30)
     return (
-        marked.withColumn("cell__", F.struct("source", "lang", F.col("topic__").alias("topic")))
-        .join(rates, F.col("cell__").eqNullSafe(F.col("cell")))
+        marked.withColumn(own_cell, F.struct("source", "lang", F.col(own_topic).alias("topic")))
+        .join(rates, F.col(own_cell).eqNullSafe(F.col(cell)))
         .where(drawn < F.col("keep_probability"))
-        .drop("topic__", "cell__", "cell")
+        .drop(own_topic, own_cell, cell)
     )
