@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from venuekit.operators import graph, state
 from venuekit.operators.documents import decode_entities
+from venuekit.plans import export
 from venuekit.sources import delimited
 from venuekit.sources.scratch import fresh_folder
 from venuekit.sources.tables import read_latest, write_next_version
@@ -34,6 +35,13 @@ def test_numeric_entities_with_leading_zeros_and_byte_order_mark(spark):
     assert [r.t for r in rows.collect()] == ["&", "&", "a﻿b", "&#0;", "A"]
 
 
+def test_original_joins_write_one_load_file(spark, data_root, tmp_path):
+    records = export.room_export_legacy(spark, f"{data_root}/sf0.001", output_root=str(tmp_path))
+    (file,) = tmp_path.glob("output/function_*/part-*.csv")
+    assert file.read_text().split("\n")[0] == "^".join(export.LOAD_NAMES)
+    assert records.count() > 0
+
+
 def test_load_files_keep_spaces(spark):
     folder = fresh_folder(spark, "spaces")
     delimited.load_writer(spark.createDataFrame([("u1", " u2 ")], "a string, b string")).csv(folder)

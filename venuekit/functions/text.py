@@ -44,8 +44,3 @@ def nullify_placeholder(c: Column) -> Column:
 
     Other values pass unchanged (untrimmed)."""
     return F.when(~F.trim(c).isin(*PLACEHOLDERS), c)
-
-
-def is_placeholder(c: Column) -> Column:
-    """True for a non-NULL value that ``nullify_placeholder`` turns NULL."""
-    return c.isNotNull() & F.trim(c).isin(*PLACEHOLDERS)
