@@ -123,6 +123,18 @@ def test_vectors_equal_brute_force(spark):
     assert (found["component_id"].iloc[-5:] == found.index[-5:]).all()
 
 
+def test_links_within_a_large_group_of_near_copies_are_found(spark):
+    draw = np.random.default_rng(5)
+    group = draw.standard_normal(32) + 0.3 * draw.standard_normal((5000, 32))
+    vectors = np.concatenate([draw.standard_normal((3000, 32)), group]).astype(np.float32)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    found = vector_dedup.link_vectors(rows, 0.9).toPandas().set_index("vec_id").sort_index()["n_links"].to_numpy()
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert (found <= links).all()
+    assert found.sum() >= 0.98 * links.sum()
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, i) for i in range(1001, 1300)] + [(5000, 5000)]
     found = {r.node: r.component for r in component_ids(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -3,8 +3,10 @@
 Each tree splits the vectors again and again along a random direction, at the
 median of a bounded sample, until a leaf holds about ``LEAF`` vectors. Vectors
 close to a split go down both sides (spill), so near neighbours are rarely
-parted, and what one tree parts another keeps together. Only vectors in one
-leaf are compared, exactly and in double precision.
+parted, and what one tree parts another keeps together. A split that parts more
+than ``PARTED`` of the links within the sample is moved off the median, and
+left out if that doesn't help: a large group of near copies stays in one leaf.
+Only vectors in one leaf are compared, exactly and in double precision.
 
 Equal vectors are reduced to one row with a count before anything is compared.
 A leaf that outgrows ``BLOCK`` vectors, as a large group of near copies makes
@@ -32,6 +34,14 @@ SAMPLE = 20_000
 LEAF = 400
 #: Distance from a split, in standard deviations, within which both sides are taken.
 SPILL = 0.12
+#: Share of a node's sampled links that a split may part.
+PARTED = 0.1
+#: Links of each sampled vector that splits are tested on, at most.
+LINKS = 10
+#: Random directions tried for a split.
+DIRECTIONS = 6
+#: Splits above a leaf, at most.
+DEEPEST = 36
 #: Vectors compared in one task, at most, from either side.
 BLOCK = 2_000
 
@@ -42,21 +52,66 @@ class Split(NamedTuple):
     margin: float
 
 
-def grow(sample: np.ndarray, depth: int, random: np.random.Generator) -> dict[int, Split]:
-    """Node number -> split; the root is 1 and the sides of n are 2n and 2n + 1."""
-    splits, rows = {}, {1: sample}
-    for _ in range(depth):
-        for node in list(rows):
-            held = rows.pop(node)
-            direction = random.standard_normal(sample.shape[1])
-            direction /= np.linalg.norm(direction)
-            at = held @ direction
-            threshold = float(np.median(at)) if len(at) else 0.0
-            splits[node] = Split(direction, threshold, SPILL * float(at.std()) if len(at) else 0.0)
-            rows[2 * node], rows[2 * node + 1] = held[at < threshold], held[at >= threshold]
+def sampled_links(sample: np.ndarray, threshold: float, random: np.random.Generator) -> np.ndarray:
+    """Pairs of rows (n, 2) of unit vectors that are linked, up to ``LINKS`` for each row."""
+    unit, pairs = sample.astype(np.float32), [np.zeros((0, 2), int)]
+    for start in range(0, len(unit), BLOCK):
+        for row, linked in enumerate(unit[start:start + BLOCK] @ unit.T >= threshold, start):
+            others = np.flatnonzero(linked)
+            others = others[others != row]
+            if len(others) > LINKS:
+                others = others[random.integers(len(others), size=LINKS)]
+            pairs.append(np.column_stack([np.full(len(others), row), others]))
+    return np.concatenate(pairs)
+
+
+def choose_split(
+    sample: np.ndarray, rows: np.ndarray, links: np.ndarray, random: np.random.Generator
+) -> tuple[Split, np.ndarray] | None:
+    """The split of ``rows`` that parts the fewest ``links``, with the place of
+    every sampled vector along it, or None if each parts too many."""
+    directions = random.standard_normal((DIRECTIONS if len(links) else 1, sample.shape[1]))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    places = np.zeros((len(directions), len(sample)))
+    places[:, rows] = directions @ sample[rows].T
+    for quantiles in ((0.5,), (0.25, 0.75)):
+        tried = []
+        for direction, at in zip(directions, places):
+            margin = SPILL * float(at[rows].std())
+            low, high = np.sort(at[links], axis=1).T
+            for threshold in np.quantile(at[rows], quantiles):
+                parted = np.count_nonzero((low < threshold - margin) & (high >= threshold + margin))
+                tried.append((parted, len(tried), Split(direction, float(threshold), margin), at))
+        parted, _, split, at = min(tried, key=lambda x: x[:2])
+        if parted <= PARTED * len(links):
+            return split, at
+    return None
+
+
+def grow(sample: np.ndarray, links: np.ndarray, least: float, random: np.random.Generator) -> dict[int, Split]:
+    """Node number -> split; the root is 1 and the sides of n are 2n and 2n + 1.
+    Nodes with up to ``least`` sampled vectors are leaves."""
+    splits, open_nodes = {}, [(1, np.arange(len(sample)), links)]
+    while open_nodes:
+        node, rows, held = open_nodes.pop()
+        if len(rows) <= least or node >> DEEPEST or (chosen := choose_split(sample, rows, held, random)) is None:
+            continue
+        splits[node], at = chosen
+        upper = at >= splits[node].threshold
+        for side, there in ((2 * node, ~upper), (2 * node + 1, upper)):
+            open_nodes.append((side, rows[there[rows]], held[there[held].all(axis=1)]))
     return splits
 
 
+def plant(sample: np.ndarray, count: int, threshold: float, seed: int) -> list[dict[int, Split]]:
+    """The trees for ``count`` vectors, fitted on a sample of them as unit vectors."""
+    random = np.random.default_rng(seed)
+    # the sample's own leaves should keep a few vectors to take a median of
+    least = max(16, LEAF * len(sample) / max(1, count))
+    links = sampled_links(sample, threshold, random) if len(sample) > least else np.zeros((0, 2), int)
+    return [grow(sample, links, least, random) for _ in range(TREES)]
+
+
 def leaves(splits: dict[int, Split], vectors: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """(leaf, rows in it) for all rows of ``vectors``."""
     done, open_nodes = [], [(1, np.arange(len(vectors)))]
@@ -100,11 +155,7 @@ def link_vectors(
     drawn = distinct.select("vector").orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(SAMPLE).toPandas()["vector"]
     sample = np.stack(drawn.to_list()).astype(float) if len(drawn) else np.zeros((0, width))
     sample /= np.maximum(np.linalg.norm(sample, axis=1, keepdims=True), 1e-300)
-    depth = max(0, int(np.ceil(np.log2(max(1, count) / LEAF))))
-    # the sample's own leaves should keep a few vectors to take a median of
-    depth = min(depth, max(0, int(np.log2(max(1, len(sample)) / 8))))
-    random = np.random.default_rng(seed)
-    forest = vectors.sparkSession.sparkContext.broadcast([grow(sample, depth, random) for _ in range(TREES)])
+    forest = vectors.sparkSession.sparkContext.broadcast(plant(sample, count, threshold, seed))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
