@@ -99,3 +99,12 @@ def test_license_scan(spark):
         assert (row.n_base, row.first_word, row.base_labels, row.labels) == (n, first, base, labels), row
     assert [r.n_words for r in rows[len(cases):]] == [0, 0, 0, 1, 1, 6000]
     assert all(0 <= r.score <= 1 for r in rows)
+
+
+def test_license_references_without_the_word_license(spark):
+    cases = {
+        "Released under the GNU GPL v3": "gpl-3.0",
+        "distributed under the Mozilla Public terms": "mpl-2.0",
+    }
+    rows = licenses.scan_licenses(documents(spark, [*cases])).orderBy("doc_id").collect()
+    assert [row.labels for row in rows] == [*cases.values()]

@@ -67,16 +67,20 @@ postgresql     | postgresql  | postgresql
 apache         | apache      | apache                                                  | apache                  | apache\.org/licenses(?:/|\b)
 """
 
+GRANTED = r"(?:licen[cs]ed|released|distributed|redistributed|available|provided|published|covered)\s+under\s"
+
 #: Name, confidence and pattern, strongest first.
 FORMS = (
     ("identifier", 1.0, r"spdx-license-identifier:\s*{id}(?![\w.-])"),
-    ("grant", 0.9, r"\b(?:licen[cs]ed|released|distributed|redistributed|available|provided|published|covered)"
-                   r"\s+under\s+(?:the\s+)?(?:terms\s+of\s+(?:the\s+)?)?{name}\b(?:\s+licen[cs]e)?"),
+    ("grant", 0.9, r"\b" + GRANTED + r"\s*(?:the\s+)?(?:terms\s+of\s+(?:the\s+)?)?{name}\b(?:\s+licen[cs]e)?"),
     ("address", 0.8, r"https?://(?:www\.)?{address}"),
     ("field", 0.7, r"\blicen[cs]e\s*[:=]\s*[\x22']?{id}(?![\w.-])"),
     ("name", 0.6, r"\b{name}\s+licen[cs]e\b"),
 )
 
+#: Matches every text that a rule of any form matches.
+PREFILTER = rf"licen[cs]e|https?://|{GRANTED}"
+
 
 class Rule(NamedTuple):
     label: str

@@ -13,11 +13,10 @@ Null and empty texts have no words, no labels and score 0.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuekit.llm.license_rules import FORMS, signature_rules
+from venuekit.llm.license_rules import FORMS, PREFILTER, signature_rules
 
 #: Words of lower-cased text: digits, letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-PREFILTER = r"licen[cs]e|https?://|spdx|wtfpl|\bunder\s+(?:the\s+)?(?:terms|\w*gpl|mit|apache|bsd|cc)"
 
 #: Phrases that always count: label and words, the last of which is "license".
 PHRASES = {"mit": ("mit",), "apache": ("apache",), "gpl": ("general", "public")}
