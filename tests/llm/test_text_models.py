@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from venuekit.llm import labelled, licenses, quality_model, quality_rules, toxicity
+from venuekit.llm.license_rules import signature_rules
 
 ODD_TEXTS = [None, "", " \n\t ", "word", "é" * 5000, "a b " * 3000]
 
@@ -101,10 +102,45 @@ def test_license_scan(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def examples(parsed):
+    """Texts for a parsed pattern that take each of its alternatives at least once."""
+    parts = []
+    for kind, held in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            parts.append([chr(held)])
+        elif kind == "IN":
+            parts.append([chr(x if str(k) == "LITERAL" else x[0]) if str(k) != "CATEGORY" else " " for k, x in held])
+        elif kind == "BRANCH":
+            parts.append([text for branch in held[1] for text in examples(branch)])
+        elif kind == "SUBPATTERN":
+            parts.append(examples(held[-1]))
+        elif kind == "MAX_REPEAT":
+            parts.append(examples(held[2]) + [""] * (held[0] == 0))
+        else:
+            assert kind in ("AT", "ASSERT_NOT"), kind
+    return ["".join(part[i % len(part)] for part in parts) for i in range(max(map(len, parts), default=1))]
+
+
+def test_every_license_rule_applies_to_a_text_with_nothing_else(spark):
+    cases = [(text, rule) for rule in signature_rules() for text in examples(re._parser.parse(rule.pattern))
+             if re.search(rule.pattern, text)]
+    assert {rule.pattern for _, rule in cases} == {rule.pattern for rule in signature_rules()}
+    rows = licenses.scan_licenses(documents(spark, [text for text, _ in cases])).orderBy("doc_id").collect()
+    # a stronger or longer reference may stand for the rule's own
+    assert [(text, rule.label) for (text, rule), row in zip(cases, rows) if row.score < rule.confidence] == []
+
+
 def test_license_references_without_the_word_license(spark):
     cases = {
         "Released under the GNU GPL v3": "gpl-3.0",
         "distributed under the Mozilla Public terms": "mpl-2.0",
+        "available under Creative Commons Attribution 4.0": "cc-by",
+        "provided under Expat": "mit",
+        "https://creativecommons.org/licenses/by/4.0": "cc-by",
+        "https://creativecommons.org/publicdomain/zero/1.0": "cc0-1.0",
+        "http://www.boost.org/LICENSE_1_0.txt": "bsl-1.0",
+        "https://docs.python.org/3/license.html": "psf-2.0",
     }
     rows = licenses.scan_licenses(documents(spark, [*cases])).orderBy("doc_id").collect()
     assert [row.labels for row in rows] == [*cases.values()]

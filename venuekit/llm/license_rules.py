@@ -1,15 +1,16 @@
 """Signature rules for licenses: what each is called, and how texts refer to it.
 
-``LICENSES`` has a line a license: label, a keyword without which no rule of
-it can match, and patterns for its name, its short identifier and its address.
+``LICENSES`` has a line a license: label, keywords of which every way to write
+its name has one, and patterns for its name, its short identifier and its address.
 ``FORMS`` lists the ways to refer to a license, strongest first. Every license
 in every form is one rule. Patterns apply to lower-cased text.
 """
 
+import re
 from typing import NamedTuple
 
 LICENSES = r"""
-mit            | mit         | (?:mit|expat)(?:\s+/\s*x11)?                            | mit                     | opensource\.org/licenses/mit
+mit            | mit,expat   | (?:mit|expat)(?:\s+/\s*x11)?                            | mit                     | opensource\.org/licenses/mit
 x11            | x11         | x11                                                     | x11                     | x\.org/licenses
 apache-1.1     | apache      | apache(?:\s+software)?\s+licen[cs]e,?\s+(?:version\s+)?1\.1 | apache-1\.1         | apache\.org/licenses/license-1\.1
 apache-2.0     | apache      | apache(?:\s+software)?(?:\s+licen[cs]e)?,?\s*(?:version\s*|v)?2(?:\.0)? | apache-2\.0 | apache\.org/licenses/license-2\.0
@@ -53,7 +54,7 @@ ofl-1.1        | font        | (?:sil\s+)?open\s+font
 odbl-1.0       | database    | open\s+(?:data\s+commons\s+open\s+)?database            | odbl-1\.0               | opendatacommons\.org/licenses/odbl
 odc-by-1.0     | attribution | open\s+data\s+commons\s+attribution                     | odc-by-1\.0             | opendatacommons\.org/licenses/by
 cc0-1.0        | cc0         | cc0(?:\s+1\.0)?(?:\s+universal)?                        | cc0-1\.0                | creativecommons\.org/publicdomain/zero
-cc-by          | cc          | (?:creative\s+commons\s+attribution|cc[\s-]by(?![\s-][ns]))(?:\s+[1-4]\.0)? | cc-by-[1-4]\.0   | creativecommons\.org/licenses/by/
+cc-by          | creative,cc | (?:creative\s+commons\s+attribution|cc[\s-]by(?![\s-][ns]))(?:\s+[1-4]\.0)? | cc-by-[1-4]\.0   | creativecommons\.org/licenses/by/
 cc-by-sa       | sharealike  | creative\s+commons\s+attribution[\s-]+sharealike        | cc-by-sa-[1-4]\.0       | creativecommons\.org/licenses/by-sa
 cc-by-sa       | by-sa       | cc[\s-]by-sa(?:\s+[1-4]\.0)?                            | cc-by-sa                | creativecommons\.org/licenses/sa
 cc-by-nc       | noncommercial | creative\s+commons\s+attribution[\s-]+noncommercial   | cc-by-nc-[1-4]\.0       | creativecommons\.org/licenses/by-nc/
@@ -84,18 +85,25 @@ PREFILTER = rf"licen[cs]e|https?://|{GRANTED}"
 
 class Rule(NamedTuple):
     label: str
-    keyword: str
+    keywords: list[str]
     pattern: str
     priority: int
     confidence: float
 
 
+def literal(pattern: str) -> str:
+    """The longest text that all matches of an identifier's or address's pattern contain."""
+    parts = re.split(r"\(\?:[^)]*\)\??|\[[^]]*\]\*?|[^\\]\?", pattern)
+    return max((part.replace("\\", "") for part in parts), key=len)
+
+
 def signature_rules() -> list[Rule]:
     """Every license in every form, by priority and then by the table's order."""
     lines = [[part.strip() for part in line.split(" | ")] for line in LICENSES.strip().splitlines()]
-    return [
-        Rule(label, keyword if form in ("grant", "name") else label.partition("-")[0], pattern.format(
-            name=f"(?:{name})", id=f"(?:{short})", address=address), priority, confidence)
-        for priority, (form, confidence, pattern) in enumerate(FORMS)
-        for label, keyword, name, short, address in lines
-    ]
+    rules = []
+    for priority, (form, confidence, pattern) in enumerate(FORMS):
+        for label, keywords, name, short, address in lines:
+            own = {"address": [literal(address)], "identifier": [literal(short)], "field": [literal(short)]}
+            rules.append(Rule(label, own.get(form) or keywords.split(","), pattern.format(
+                name=f"(?:{name})", id=f"(?:{short})", address=address), priority, confidence))
+    return rules

@@ -1,7 +1,7 @@
 """License scan with ordered signature rules, in built-in functions only.
 
 A text without any word that license references contain is done after one
-pass. Otherwise the rules whose keyword occurs in it are applied, and each
+pass. Otherwise the rules with a keyword that occurs in it are applied, and each
 match becomes a detection with its span. Detections that lie within another of
 the same or a higher priority are suppressed, so that "GNU Lesser General
 Public License" isn't the GPL as well. Everything happens within the row: no
@@ -38,11 +38,11 @@ def detections(value: str) -> tuple[Column, Column]:
     pattern's matches and what lies between them; their lengths add up to the
     spans."""
     rules = F.array(*(
-        F.struct(F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern"),
+        F.struct(F.array(*map(F.lit, r.keywords)).alias("keywords"), F.lit(r.pattern).alias("pattern"),
                  F.lit(r.priority).alias("priority"), F.lit(r.label).alias("label"),
                  F.lit(r.confidence).alias("confidence"))
         for r in signature_rules()))
-    active = F.filter(rules, lambda r: F.contains(F.col(value), r["keyword"]))
+    active = F.filter(rules, lambda r: F.exists(r["keywords"], lambda k: F.contains(F.col(value), k)))
     spans = F.expr(f"""
         transform(active, r -> aggregate(
             zip_with(split({value}, r.pattern, -1), regexp_extract_all({value}, r.pattern, 0),
