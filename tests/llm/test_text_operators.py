@@ -78,6 +78,20 @@ def test_mixing_moves_shares_towards_targets(spark):
     assert mixing.mix(clashing).where("cell = 1 and topic = 2 and tokens = 3").count() == mixing.mix(docs).count()
 
 
+def test_mixed_token_shares_equal_the_targets(spark):
+    rows = [(i, "some plain words here" + " more" * (i % 5), "small" if i % 10 == 0 else "big", "en" if i % 7 else "de")
+            for i in range(40_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    wanted = {"source": {"small": 0.4, "big": 0.6}, "lang": {"en": 0.6, "de": 0.4}}
+    targets = {column: spark.createDataFrame([*shares.items()], f"{column} string, target double")
+               for column, shares in wanted.items()}
+    mixed = mixing.mix(docs, targets).toPandas()
+    tokens = mixed["text"].str.split().str.len()
+    for column, shares in wanted.items():
+        found = tokens.groupby(mixed[column]).sum() / tokens.sum()
+        assert found.to_dict() == pytest.approx(shares, abs=0.03)
+
+
 def near_copies(draw):
     """Made-up texts with families of close and less close copies."""
     words = [f"w{i}" for i in range(3000)]

@@ -6,7 +6,8 @@ so that the sources have their target shares of the tokens, then the
 languages, then the topics, again and again until all three hold. A document
 is then kept with a probability in proportion to its cell's weight per token,
 the largest probability being 1, by a hash of its id: the same documents are
-kept at every run.
+kept at every run. The sample has the target shares, so it is the smaller the
+further these are from the corpus.
 
 Nulls in a column are a value of their own. Documents without words count as
 one token. An empty table gives an empty result.
@@ -25,8 +26,6 @@ CLOSE = 1e-3
 SWEEPS = 4
 #: Power that default targets take of the actual shares: below 1, large values shrink.
 FLATTEN = 0.7
-#: A cell is scaled up against the corpus by this factor at most.
-LARGEST = 1.5
 
 TOPICS = {"legal": r"(?i)licen[cs]e|copyright", "contact": r"\S@\S+\.\S", "table": r" \| "}
 
@@ -90,12 +89,9 @@ def mix(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, text: s
     if cells.isEmpty():
         return docs.withColumn("keep_probability", F.lit(1.0))
     wanted = {column: (targets or {}).get(column) or flattened(cells, column) for column in ("source", "lang", "topic")}
-    factor = F.col("weight") / F.col("tokens")
-    rates = rake(cells, wanted).withColumn("factor", factor)
-    whole = rates.agg((1 / F.sum("tokens")).alias("even"), F.max("factor").alias("most"))
-    rates = rates.join(F.broadcast(whole)).select(
-        F.struct("source", "lang", "topic").alias(cell),
-        F.least(F.lit(1.0), F.col("factor") / F.least("most", F.col("even") * LARGEST)).alias("keep_probability"))
+    rates = rake(cells, wanted).withColumn("factor", F.col("weight") / F.col("tokens"))
+    rates = rates.join(F.broadcast(rates.agg(F.max("factor").alias("most")))).select(
+        F.struct("source", "lang", "topic").alias(cell), (F.col("factor") / F.col("most")).alias("keep_probability"))
     rates = rates.checkpoint()
     drawn = F.pmod(F.xxhash64(F.lit("mix"), F.col(doc_id)), F.lit(1 << 30)) / float(1 << 30)
     return (
