@@ -2,10 +2,13 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuekit.llm import bpe, jaccard_join, licenses, mixing, quality_model, quality_rules, sharding, token_files, toxicity, vector_dedup
+from venuekit.llm import (
+    bpe, collocations, jaccard_join, lexical_search, licenses, mixing, quality_model, quality_rules, secret_scan, sharding,
+    token_files, toxicity, vector_dedup,
+)
 from venuekit.llm.columns import fold_of
 from venuekit.llm.labelled import labelled_sample
 from venuekit.sources.scratch import fresh_folder
@@ -103,3 +106,27 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str, threshold: float =
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents sampled to flattened shares of sources, languages and topics."""
     return mixing.mix(documents(spark, data_dir)).select("doc_id", "source", "lang", "keep_probability")
+
+
+def ranked_search(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The best documents for the text of every benchmark item."""
+    return lexical_search.search(documents(spark, data_dir), read_table(spark, data_dir, "benchmark", spread=False), k)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading phrases of each language."""
+    return collocations.collocations(documents(spark, data_dir))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    model = secret_scan.fit(secret_scan.labelled_findings(docs))
+
+    def places(kinds: str) -> Column:
+        return F.expr(f"array_join(transform(filter(found, f -> {kinds}), f -> concat_ws(':', f.kind, f.start, f.end)), ',')")
+
+    counts = [F.expr(f"cast(size(filter(found, f -> f.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in secret_scan.RULES]
+    return docs.select("doc_id", secret_scan.scan(F.col("text"), model).alias("found")).select(
+        "doc_id", *counts, F.sha2(places(f"f.kind != '{secret_scan.LEARNT}'"), 256).alias("base_sha256"),
+        places("true").alias("spans"))
