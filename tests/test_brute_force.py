@@ -575,12 +575,13 @@ def test_run_folders_hold_each_runs_records(spark, folder, tmp_path):
     records = export.all_run_records(spark, folder)
     settings = spark.read.parquet(f"{folder}/run_settings.parquet")
     root = str(tmp_path / "load")
-    export.write_run_folders(records, settings, root, rows_per_file=7)
-    names = {r._run: r.output for r in export.output_folder_names(settings).collect()}
+    folders = export.output_folder_names(settings)
+    export.write_run_folders(records, folders, root, rows_per_file=7)
+    names = {r._run: r.output for r in folders.collect()}
     want = Counter((names[r.RUN_ID], *[r[c] for c in export.LOAD_NAMES]) for r in records.collect())
     from venuekit.sources import delimited
-    back = delimited.read_load_file(spark, root, export.LOAD_NAMES).withColumn(
-        "output", F.regexp_extract(F.input_file_name(), r"output=([^/]+)/", 1))
+    back = delimited.read_load_file(spark, f"{root}/*", export.LOAD_NAMES).withColumn(
+        "output", F.regexp_extract(F.input_file_name(), r"([^/]+)/[^/]+$", 1))
     got = Counter((r.output, *[r[c] for c in export.LOAD_NAMES]) for r in back.collect())
     blank = lambda c: Counter(tuple(None if v == "" else v for v in k) for k in c.elements())
     assert blank(got) == blank(want)
@@ -591,11 +592,11 @@ def test_run_folders_hold_each_runs_records(spark, folder, tmp_path):
     spark.conf.set(key, "false")
     try:
         split_root = str(tmp_path / "split")
-        export.write_run_folders(records, settings, split_root, rows_per_file=7)
+        export.write_run_folders(records, folders, split_root, rows_per_file=7)
     finally:
         spark.conf.set(key, saved)
-    split = delimited.read_load_file(spark, split_root, export.LOAD_NAMES).select(
-        F.regexp_extract(F.input_file_name(), r"output=([^/]+)/", 1).alias("output"), F.input_file_name().alias("f"))
+    split = delimited.read_load_file(spark, f"{split_root}/*", export.LOAD_NAMES).select(
+        F.regexp_extract(F.input_file_name(), r"([^/]+)/[^/]+$", 1).alias("output"), F.input_file_name().alias("f"))
     files = Counter(r.output for r in split.distinct().collect())
     per_run = Counter(names[r.RUN_ID] for r in records.collect())
     assert set(files) == set(per_run)
@@ -640,7 +641,7 @@ def test_export_per_property(spark, folder, tmp_path):
     assert got == dict(want)
     assert sum(got.values()) == spark.read.parquet(f"{folder}/room_headers.parquet").where(
         F.col("feed_file") == common.run_settings_row(spark, folder, rid)["header_path"]).count()
-    back = delimited.read_load_file(spark, root, export.LOAD_NAMES).withColumn(
+    back = delimited.read_load_file(spark, f"{root}/*", export.LOAD_NAMES).withColumn(
         "tenant", F.regexp_extract(F.input_file_name(), r"tenant=([^/]+)/", 1))
     rows = back.collect()
     assert all(r.tenant.endswith("_" + r.UUID) for r in rows)

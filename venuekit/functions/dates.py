@@ -45,8 +45,9 @@ def at_time(d: Column, hms: str) -> Column:
 
 def render_timestamp(c: Column) -> Column:
     """Render date-time text as yyyy-MM-ddTHH:mm:ss with its time of day
-    (00:00:00 when it has none); NULL when unreadable."""
-    ts = c.try_cast("timestamp_ntz")
+    (00:00:00 when it has none); NULL when it doesn't start with a full date
+    or is unreadable."""
+    ts = F.when(c.rlike(_LEADING_DATE), c).try_cast("timestamp_ntz")
     text = F.substring(ts.cast("string"), 1, 19)
     full = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(text)
     return F.when(F.year(ts).between(1, 9999), F.regexp_replace(full, " ", "T"))

@@ -5,8 +5,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from venuekit.functions.dates import leading_date
-from venuekit.operators import graph, intervals, nest
+from venuekit.functions.dates import leading_date, render_timestamp
+from venuekit.operators import graph, intervals, nest, periods
 from venuekit.operators.export import clean_parts, clean_setups
 from venuekit.operators.runs import assign_runs
 from venuekit.plans import common
@@ -69,17 +69,18 @@ def unavailable_rooms_daily(spark: SparkSession, data_dir: str, first: _dt.date
         "propertycode", "day", "rooms", F.coalesce("unavailable", F.lit(0)).cast("bigint").alias("unavailable"))
 
 
-def _current_setups(spark: SparkSession, data_dir: str) -> DataFrame:
+def _current_setups(spark: SparkSession, data_dir: str, named: bool = True) -> DataFrame:
     """Distinct setup lines attached to each current room by its run, with a
-    normalised (trimmed, lower-case) setup name."""
+    normalised (trimmed, lower-case) setup name; with ``named`` only those that
+    have a name."""
     cur = _current_with_run(spark, data_dir).where(F.col("run_id").isNotNull())
     s = assign_runs(common.setups(spark, data_dir), common.settings(spark, data_dir), "setup")
     lines = nest.struct_setups(clean_setups(s, ("run_id",)), ["run_id", "propertycode", "functionRoomId"])
     lines = lines.select("run_id", "propertycode", "functionRoomId", "functionRoomSetupTypes.*").distinct()
     joined = cur.select("run_id", "propertycode", "functionRoomId", "statusCode").join(
         lines, ["run_id", "propertycode", "functionRoomId"])
-    return joined.withColumn("setup", F.lower(F.trim("functionRoomSetupTypeName"))).where(
-        F.col("setup").isNotNull())
+    lines = joined.withColumn("setup", F.lower(F.trim("functionRoomSetupTypeName")))
+    return lines.where(F.col("setup").isNotNull()) if named else lines
 
 
 def setup_capacity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,3 +240,52 @@ def approx_top_setup_names(spark: SparkSession, data_dir: str, share: float = 0.
     counts = lines.groupBy("setup").agg(F.count(F.lit(1)).alias("count"))
     total = lines.count()
     return counts.where(F.col("count") >= F.lit(share * total))
+
+
+def _current_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(propertycode, functionRoomId, part) for the parts that the run of a
+    current room's chosen header row lists, the room itself left out."""
+    rooms = _current_with_run(spark, data_dir).where(F.col("run_id").isNotNull()).select(
+        "run_id", "propertycode", "functionRoomId")
+    lines = clean_parts(assign_runs(common.parts(spark, data_dir), common.settings(spark, data_dir), "parts"), ("run_id",))
+    return rooms.join(lines, ["run_id", "propertycode", "functionRoomId"]).where(
+        "basefunctionroomid != functionRoomId").select(
+        "propertycode", "functionRoomId", F.col("basefunctionroomid").alias("part")).distinct()
+
+
+def combined_room_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken periods in which each current room cannot be booked because it
+    or any room that it contains, at any depth, is out. Windows are the strict
+    ones; those with a missing bound or an end before the start are skipped."""
+    windows = intervals.explode_windows(
+        intervals.with_windows(current_rooms(spark, data_dir), strict=True), ["propertycode", "functionRoomId"])
+    own = windows.select(
+        F.col("propertycode").alias("g"), F.col("functionRoomId").alias("node"),
+        F.col("startDateTime").try_cast("timestamp_ntz").alias("first"),
+        F.col("endDateTime").try_cast("timestamp_ntz").alias("last")).where("first <= last")
+    parts = _current_parts(spark, data_dir).toDF("g", "node", "part")
+    return periods.spread_periods(own, parts).select(
+        F.col("g").alias("propertycode"), F.col("node").alias("functionRoomId"),
+        render_timestamp(F.col("first").cast("string")).alias("startDateTime"),
+        render_timestamp(F.col("last").cast("string")).alias("endDateTime"))
+
+
+def property_fact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meeting-space facts of each property: its rooms, its space with combined
+    rooms left out (their space is that of their parts), its largest room and
+    the greatest capacity of any setup."""
+    rooms = current_rooms(spark, data_dir)
+    area = F.col("areaInSquareFeet")
+    # NaN compares as the largest number
+    known = area.isNotNull() & (F.abs(area) < F.lit(float("inf")))
+    single = known & ~F.coalesce("combinationFunctionRoom", F.lit(False))
+    # the greatest area, then the smallest id: two plain aggregates, so that both are reduced before the shuffle
+    facts = rooms.groupBy("propertycode").agg(
+        F.count(F.lit(1)).alias("rooms"), F.sum(F.when(single, area.cast("double"))).alias("total_area"),
+        F.max(F.when(known, area)).alias("largest_area"))
+    largest = rooms.where(known).join(facts.select("propertycode", "largest_area"), "propertycode").where(
+        area == F.col("largest_area")).groupBy("propertycode").agg(F.min("functionRoomId").alias("largest_room"))
+    seats = _current_setups(spark, data_dir, named=False).groupBy("propertycode").agg(
+        F.max("setUpTypeCapacity").alias("max_capacity"))
+    return facts.join(largest, "propertycode", "left").join(seats, "propertycode", "left").select(
+        "propertycode", "rooms", "total_area", "largest_room", "largest_area", "max_capacity")

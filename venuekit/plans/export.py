@@ -1,7 +1,10 @@
 """Envelope steps and the room export jobs."""
 
 import datetime as _dt
+import functools
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +15,10 @@ from venuekit.operators.export import (
     export_records,
     typed_headers,
 )
+from venuekit.operators.runs import assign_runs
 from venuekit.plans import common
 from venuekit.sources import delimited
+from venuekit.sources.publish import folders_in, publish, writing_folder
 from venuekit.sources.scratch import checkpoint_root, fresh_folder
 from venuekit.sources.tables import read_if_exists
 
@@ -66,34 +71,69 @@ def rename_for_load(spark: SparkSession, data_dir: str, label: str = envelope.DE
 
 def output_folder_names(settings: DataFrame) -> DataFrame:
     """Per run, the load folder name function_<first uuid>_<Mon-dd-yy>, dated
-    by the run's request."""
-    return settings.select(
-        F.col("run_id").alias("_run"),
-        F.concat(F.lit("function_"), F.split("uuid", ",").getItem(0), F.lit("_"),
-                 F.date_format(F.to_date("requested_at"), "MMM-dd-yy")).alias("output"))
+    by the run's request. Runs that would share a name get _<run_id> appended."""
+    name = F.concat(F.lit("function_"), F.split("uuid", ",").getItem(0), F.lit("_"),
+                    F.date_format(F.to_date("requested_at"), "MMM-dd-yy"))
+    runs = settings.select(F.col("run_id").alias("_run"), name.alias("output"))
+    shared = runs.groupBy("output").count().where("count > 1").select("output", F.lit(True).alias("_shared"))
+    return runs.join(shared, "output", "left").select(
+        "_run", F.when(F.col("_shared"), F.concat_ws("_", "output", "_run")).otherwise(F.col("output")).alias("output"))
 
 
 # Rows per load file when a run's folder is split into several files.
 ROWS_PER_FILE = 1_000_000
 
 
-def write_run_folders(records: DataFrame, settings: DataFrame, root: str,
-                      rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_run_folders(records: DataFrame, names: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write load records as one headed caret-delimited folder per run
-    (``<root>/output=<load folder name>/``) in one distributed write.
+    (``<root>/<load folder name>/``) in one distributed write. ``names`` has
+    the runs' folder names (``output_folder_names`` of all run settings).
 
     Rows are shuffled on (run, slice): a run gets one slice per
     ``rows_per_file`` rows, so a small run is one file written by one task
     and a very large run is split over several tasks and files instead of
-    landing in a single task."""
+    landing in a single task. The folders take their names once all are
+    written; a folder of an earlier export makes way."""
+    spark = records.sparkSession
     sizes = records.groupBy("RUN_ID").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_slices"))
-    names = output_folder_names(settings)
     runs = sizes.join(names, sizes["RUN_ID"] == names["_run"]).select("RUN_ID", "_slices", "output")
     named = records.join(runs, "RUN_ID").withColumn(
         "_slice", F.pmod(F.xxhash64(*records.columns), F.col("_slices")))
     files = named.repartition("output", "_slice").drop("RUN_ID", "_slices", "_slice")
-    delimited.load_writer(files).partitionBy("output").csv(root)
+    written = writing_folder(f"{root}/runs")
+    delimited.load_writer(files).partitionBy("output").csv(written)
+    for folder in folders_in(spark, written):
+        if folder.startswith("output="):
+            publish(spark, f"{written}/{folder}", f"{root}/{folder.removeprefix('output=')}")
+
+
+def export_runs(
+    headers: DataFrame, parts: DataFrame, setups: DataFrame, settings: DataFrame, names: DataFrame, root: str,
+    label: str = envelope.DEFAULT_LABEL,
+) -> tuple[DataFrame | None, dict[int, str]]:
+    """Export the runs of ``settings`` from raw feed rows, one load folder each.
+
+    Returns the written records (RUN_ID first), or None if there are none, and
+    the error of each run that failed. All runs are exported together. Should
+    that fail, each half is exported by itself, and so on, until the runs that
+    cannot be exported stand alone: they don't block the others."""
+    feeds = [assign_runs(feed, settings, kind) for feed, kind in ((headers, "header"), (parts, "parts"), (setups, "setup"))]
+    try:
+        # computed once: the checkpoint in the shared folder feeds both the
+        # load folders and the returned rows
+        records = export_records(*feeds, settings, label).withColumnRenamed("run_id", "RUN_ID").checkpoint()
+        write_run_folders(records, names, root)
+        return records, {}
+    except (PySparkException, Py4JJavaError) as error:
+        bounds = settings.agg(F.min("run_id"), F.max("run_id"), F.percentile_approx("run_id", 0.5)).first()
+        if bounds[0] == bounds[1]:
+            return None, {bounds[0]: str(error).splitlines()[0]}
+        middle = min(bounds[2], bounds[1] - 1)
+    halves = [export_runs(headers, parts, setups, settings.where(side), names, root, label)
+              for side in (F.col("run_id") <= middle, F.col("run_id") > middle)]
+    written = [records for records, _ in halves if records is not None]
+    return functools.reduce(DataFrame.union, written) if written else None, halves[0][1] | halves[1][1]
 
 
 def with_file_slices(df: DataFrame, folder_col: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -111,15 +151,16 @@ def with_file_slices(df: DataFrame, folder_col: str, rows_per_file: int = ROWS_P
 def room_export_all_runs(spark: SparkSession, data_dir: str, label: str = envelope.DEFAULT_LABEL,
                          output_root: str | None = None) -> DataFrame:
     """Load records of every run at once, each row enriched by its own run,
-    written as one caret-delimited folder per run; returns the records
-    written (RUN_ID first)."""
-    h, p, s, settings = common.feeds_of_all_runs(spark, data_dir)
-    root = output_root or fresh_folder(spark, "room_export_all_runs")
+    written as one caret-delimited folder per run below ``<output_root>/output``;
+    returns the records written (RUN_ID first). A run that fails is named in an
+    error after all others are written."""
     checkpoint_root(spark)
-    # computed once: the checkpoint in the shared folder feeds both the load
-    # folders and the returned rows
-    records = export_records(h, p, s, settings, label).withColumnRenamed("run_id", "RUN_ID").checkpoint(eager=True)
-    write_run_folders(records, settings, root)
+    s = common.settings(spark, data_dir)
+    root = output_root or fresh_folder(spark, "room_export_all_runs")
+    records, failed = export_runs(common.headers(spark, data_dir), common.parts(spark, data_dir),
+                                  common.setups(spark, data_dir), s, output_folder_names(s), f"{root}/output", label)
+    if failed:
+        raise RuntimeError(f"runs not exported: {failed}")
     return records
 
 
@@ -222,10 +263,9 @@ def export_run_files(
     feeds as strings, export them, write one headed caret-delimited file to
     ``<output_root>/output/function_<first uuid>_<Mon-dd-yy>``, and append the
     three inputs to the consumed-inputs table ``<output_root>/consumed_inputs``.
-    Inputs are never deleted, and an existing load folder is never replaced:
-    the write fails if the folder exists (a second export of the same tenant
-    list on the same day needs another output root). Inputs that the table
-    lists as consumed are refused unless ``rerun`` is set.
+    Inputs are never deleted. An earlier load folder of that name makes way
+    once the new one is complete. Inputs that the table lists as consumed are
+    refused unless ``rerun`` is set.
 
     ``property_code``, ``uuid`` and ``sync_type`` are the run's comma lists.
     Returns the written load records, read back."""
@@ -244,7 +284,7 @@ def export_run_files(
         [(run_id, property_code, uuid, sync_type)], "run_id long, property_code string, uuid string, sync_type string")
     records = export_records(feed(header_file), feed(parts_file), feed(setup_file), settings, label).drop("run_id")
     target = f"{output_root.rstrip('/')}/output/{output_name(uuid.split(',')[0], run_date)}"
-    delimited.sink_delimited(records, target)
+    delimited.sink_delimited(records, target, replace=True)
     consumed = spark.createDataFrame(
         [(run_id, kind, path, run_date) for kind, path in
          (("header", header_file), ("parts", parts_file), ("setup", setup_file))],
