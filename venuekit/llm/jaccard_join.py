@@ -4,10 +4,11 @@ with a token-group matrix.
 1. Similar documents are partitioned into groups: documents share a group if
    the smallest shingle hash of their sets is the same and their sets have
    about the same size.
-2. The matrix holds, for each shingle, the groups in whose token union it is.
-   Both sides of a pair above the threshold must share shingles among the first
-   ones of any common order, so only these are stored; frequent shingles come
-   last in that order and rarely get in.
+2. Each set is dealt into blocks by the hashes of its shingles, and every block
+   that isn't empty becomes one token. Two sets above the threshold differ in so
+   few shingles that some blocks, and so some tokens, are the same, while unlike
+   texts hardly ever share one, however common their words are. The matrix
+   holds, for each token, the groups in whose token union it is.
 3. The overlap of two groups' unions bounds the overlap of any of their
    documents. Only pairs of groups that reach the least overlap, and whose
    sizes allow a match, are opened.
@@ -15,9 +16,9 @@ with a token-group matrix.
    whose product with itself gives all intersections. Large groups are compared
    in blocks of bounded size, each in a task of its own.
 
-Documents with equal sets are one row until the end. Which shingles count as
-frequent is learnt from a bounded sample; that only affects speed, since the
-result is right for any order.
+Documents with equal sets are one row until the end. Shingles that much
+repeated texts consist of are learnt from a bounded sample; they only keep the
+copies of such a text in few groups, the result is right without them.
 
 Null texts and texts without words have an empty set and link with nothing.
 """
@@ -26,76 +27,125 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuekit.llm.components import component_ids, smallest_linked
+from venuekit.llm.hashed_words import byte_kinds, chunks, find_words, mixed
 from venuekit.sources.scratch import fresh_folder
 
-WORD = r"[^\x20\x09-\x0D]+"
+KINDS = byte_kinds(b" \t\x0b\x0c\r")
 #: Documents in which frequent shingles are counted, at most, and how many of
 #: them a frequent shingle must occur in.
 SAMPLE = 10_000
 FREQUENT = 3
 #: Frequent shingles shared with the executors, at most.
 FREQUENT_KEPT = 400_000
-#: Share of a set that two documents must have in common among its first shingles.
-DEPTH = 0.04
-#: Ratio of the largest to the smallest set in a group.
-SPREAD = 1.25
-#: Shingles of one side of a comparison, about.
-BLOCK = 400_000
+#: Blocks of a set beyond the number of shingles that similar sets may differ
+#: in: a share of that number, and some more.
+SPARE_SHARE, SPARE = 0.15, 4
+#: Shingles and documents of one side of a comparison, about.
+BLOCK, BLOCK_DOCUMENTS = 400_000, 2_000
 #: Columns of the 0/1 matrix that are multiplied at once.
 COLUMNS = 4_096
 
 
-def shingles(text: Column, size: int) -> tuple[Column, Column]:
-    """The words, to be kept as column ``words``, and the hashes of the distinct runs of ``size`` words, ascending; a shorter text
-    is one run. Only the letters A-Z are lower-cased."""
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
-    return words, F.expr(f"""
-        sort_array(array_distinct(case
-            when size(words) >= {size} then transform(slice(words, 1, size(words) - {size - 1}),
-                (w, i) -> xxhash64({', '.join(['w', *(f'get(words, i + {k})' for k in range(1, size))])}))
-            when size(words) > 0 then array(xxhash64(array_join(words, ' '), size(words)))
-            else cast(array() as array<long>) end))
-    """)
+def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
+    """For each text the hashes of its distinct runs of ``size`` words, ascending;
+    a shorter text is one run. Only the letters A-Z are lower-cased."""
+    row, key, count = _shingles(texts, size)
+    return np.split(key, np.cumsum(count)[:-1])
 
 
-def lower_ascii(text: Column) -> Column:
-    """``text`` with A-Z in lower case and all other letters as they are."""
-    # lower() is much faster than translate() and right where nothing but ASCII changes
-    other = text.rlike(r"[^\x00-\x7F]")
-    return F.when(other, F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")).otherwise(
-        F.lower(text))
-
-
-def with_shingles(docs: DataFrame, size: int, *others: str) -> DataFrame:
-    """doc_id, shingles and the columns ``others`` of ``docs`` (doc_id, text, ...)."""
-    words, hashes = shingles(lower_ascii(F.col("text")), size)
-    return docs.select("doc_id", *others, words.alias("words")).select("doc_id", *others, hashes.alias("shingles"))
+def _shingles(texts: list[str | None], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text and hash of every distinct shingle, in order, and each text's number of them."""
+    words = find_words(texts, KINDS)
+    length = np.bincount(words.row, minlength=len(texts))
+    first = np.cumsum(length) - length
+    key = words.key.view(np.uint64)
+    rows, keys = [], []
+    for run in range(1, size + 1):
+        if run == size:
+            at = np.flatnonzero(words.row[: max(0, len(key) - size + 1)] == words.row[size - 1:])
+        else:
+            at = first[length == run]
+        held = np.full(len(at), run, np.uint64)
+        for k in range(run):
+            held = mixed(held + key[at + k])
+        rows.append(words.row[at])
+        keys.append(held.view(np.int64))
+    row, key = np.concatenate(rows), np.concatenate(keys)
+    order = np.lexsort((key, row))
+    row, key = row[order], key[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (key[1:] != key[:-1])
+    return row[new], key[new], np.bincount(row[new], minlength=len(texts))
 
 
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Hashes found in ``FREQUENT`` or more of a sample of the documents."""
+
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for part in chunks(texts):
+                yield pd.DataFrame({"shingle": _shingles(texts[part], size)[1]})
+
     drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     counts = (
-        with_shingles(docs.join(F.broadcast(drawn), "doc_id"), size)
-        # explode() would add a filter that computes the shingles once more for every word
-        .select(F.explode_outer("shingles").alias("shingle")).groupBy("shingle").count()
-        .where((F.col("count") >= FREQUENT) & F.col("shingle").isNotNull()).orderBy(F.desc("count"), "shingle").limit(FREQUENT_KEPT)
+        docs.join(F.broadcast(drawn), "doc_id").select("text").mapInPandas(explode, "shingle long")
+        .groupBy("shingle").count().where(F.col("count") >= FREQUENT).orderBy(F.desc("count"), "shingle").limit(FREQUENT_KEPT)
     )
     return np.sort(counts.select("shingle").toPandas()["shingle"].to_numpy(np.int64))
 
 
-def overlap_needed(size: np.ndarray | int, threshold: float):
-    """Shingles that a set has in common with any similar one, at least."""
-    return np.ceil(np.round(size * threshold, 6)).astype(int)
+class Blocks:
+    """How sets are dealt into blocks for a threshold.
+
+    Sets fall into classes by size. Similar sets are in one class or in
+    neighbouring ones; in the latter case the smaller set is dealt like the larger one too."""
 
+    def __init__(self, threshold: float):
+        self.threshold = threshold
+        self.width = -np.log(min(threshold, 0.99))
 
-def first_shared(size: int, threshold: float) -> int:
-    """How many of these must be among the first shingles."""
-    return min(int(overlap_needed(size, threshold)), 2 + int(size * DEPTH))
+    def size_class(self, n: np.ndarray) -> np.ndarray:
+        return np.floor(np.log(np.maximum(n, 1)) / self.width + 1e-9).astype(np.int64)
+
+    def tokens(self, row: np.ndarray, key: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text and token, in text order, and how many tokens each set shares with
+        any similar one, at least."""
+        rows, tokens, least = [], [], np.full(len(n), 1 << 30)
+        starts = np.cumsum(n) - n
+        for step in (0, 1):
+            kind = self.size_class(n) + step
+            largest = np.exp((kind + 1) * self.width)
+            differ = np.floor(2 * largest * (1 - self.threshold) / (1 + self.threshold) + 1e-6).astype(np.int64)
+            # only sets that may be similar to one of the next class are dealt like it
+            used = (n > 0) & ((step == 0) | (n / self.threshold >= np.exp(kind * self.width) * (1 - 1e-6)))
+            blocks = np.where(used, np.ceil(differ * (1 + SPARE_SHARE)).astype(np.int64) + SPARE, 0)
+            offset = np.cumsum(blocks) - blocks
+            mine = used[row]
+            at, hashes = row[mine], key[mine].view(np.uint64)
+            place = offset[at] + ((hashes >> np.uint64(32)) * blocks[at].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+            total, filled = np.zeros(blocks.sum(), np.uint64), np.zeros(blocks.sum(), bool)
+            np.add.at(total, place, mixed(hashes))
+            filled[place] = True
+            owner = np.repeat(np.arange(len(n)), blocks)
+            number = np.arange(len(owner)) - offset[owner]
+            named = mixed(total + mixed((kind[owner] << 32) + number)).view(np.int64)
+            rows.append(owner[filled])
+            tokens.append(named[filled])
+            shared = np.bincount(owner[filled], minlength=len(n)) - differ
+            least = np.where(used, np.minimum(least, shared), least)
+        # a set with too many empty blocks also has its first shingles as tokens: similar sets share one of these
+        for i in np.flatnonzero((least < 1) & (n > 0)):
+            first = key[starts[i]:starts[i] + n[i] - int(np.ceil(np.round(n[i] * self.threshold, 6))) + 1]
+            rows.append(np.full(len(first), i))
+            tokens.append(first)
+        row, token = np.concatenate(rows), np.concatenate(tokens)
+        order = np.argsort(row, kind="stable")
+        return row[order], token[order], np.maximum(least, 1)
 
 
 def links_within(ids: np.ndarray, held: np.ndarray, threshold: float) -> np.ndarray:
@@ -131,35 +181,44 @@ def jaccard_components(
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, size))
+    blocks = Blocks(threshold)
 
-    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Group and first shingles of each set, frequent ones last."""
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Size, identity, group and tokens of each set."""
         common = frequent.value
         for batch in batches:
-            groups, firsts = [], []
-            # equal sets add nothing to their group's union, so one of them in a batch gives its shingles
-            for held, again in zip(batch["shingles"], batch.duplicated(["a", "b"])):
-                n = len(held)
-                if not n:
-                    groups.append(None)
-                    firsts.append(held)
-                    continue
-                known = np.zeros(n, bool)
+            texts = batch["text"].tolist()
+            for part in chunks(texts):
+                row, key, n = _shingles(texts[part], size)
+                held = np.flatnonzero(n)
+                starts = (np.cumsum(n) - n)[held]
+                known = np.zeros(len(key), bool)
                 if len(common):
-                    known = common[np.minimum(np.searchsorted(common, held), len(common) - 1)] == held
-                take = n - int(overlap_needed(n, threshold)) + first_shared(n, threshold)
-                firsts.append(held[:0] if again else np.concatenate([held[~known], held[known]])[:take])
-                # copies of a much repeated text differ in rare shingles, so these don't choose its group
-                least = held[known][0] if 2 * known.sum() >= n else held[0]
-                groups.append(hash((int(least), int(np.log(n) / np.log(SPREAD)))))
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n": batch["shingles"].map(len), "a": batch["a"], "b": batch["b"],
-                "grp": pd.array(groups, "Int64"), "firsts": firsts})
+                    known = common[np.minimum(np.searchsorted(common, key), len(common) - 1)] == key
+                identity = np.zeros((2, len(n)), np.uint64)
+                group = np.zeros(len(n), np.int64)
+                if len(held):
+                    once = mixed(key)
+                    for i, hashes in enumerate((once, mixed(once + np.uint64(1)))):
+                        identity[i, held] = np.add.reduceat(hashes, starts)
+                    # copies of a much repeated text differ in rare shingles, so these don't choose its group
+                    repeated = 2 * np.add.reduceat(known.astype(np.int64), starts) >= n[held]
+                    least = np.where(repeated, np.minimum.reduceat(np.where(known, key, key.max()), starts), key[starts])
+                    group[held] = mixed(least.view(np.uint64) + blocks.size_class(n[held]).astype(np.uint64)).view(np.int64)
+                # equal sets add nothing to their group's union, so one of them in a chunk gives its tokens
+                rows = pd.DataFrame({
+                    "doc_id": batch["doc_id"].iloc[part].array, "n": n, "a": identity[0].view(np.int64),
+                    "b": identity[1].view(np.int64), "grp": group})
+                fresh = ~rows.duplicated(["a", "b"]).to_numpy()
+                mine = fresh[row]
+                owner, token, least = blocks.tokens(row[mine], key[mine], np.where(fresh, n, 0))
+                rows["least_shared"] = np.where(fresh, least, 1 << 30)
+                rows["tokens"] = np.split(token, np.cumsum(np.bincount(owner, minlength=len(n)))[:-1])
+                yield rows
 
     path = fresh_folder(spark, "shingle-groups")
-    with_shingles(docs, size).select(
-        "doc_id", "shingles", F.xxhash64("shingles").alias("a"), F.xxhash64(F.lit(1), "shingles").alias("b"),
-    ).mapInPandas(first, "doc_id long, n long, a long, b long, grp long, firsts array<long>").write.parquet(path)
+    docs.mapInPandas(
+        describe, "doc_id long, n long, a long, b long, grp long, least_shared long, tokens array<long>").write.parquet(path)
     sets = spark.read.parquet(path)
 
     # a set below this size has no other set above the threshold
@@ -168,21 +227,20 @@ def jaccard_components(
     distinct = distinct.checkpoint()
     members = sets.where(f"n >= {least}").join(distinct.select("doc_id"), "doc_id").select("doc_id", "n", "grp")
     groups = members.groupBy("grp").agg(
-        F.count("*").alias("docs"), F.sum("n").alias("weight"), F.min("n").alias("least"),
-        F.max("n").alias("most"))
-    groups = groups.withColumn("blocks", F.ceil(F.col("weight") / BLOCK).cast("int")).checkpoint()
-
-    # placed by shingle before it is reduced, the matrix is shuffled once for the distinct rows and the join
-    matrix = sets.where(f"n >= {least}").select("grp", F.explode("firsts").alias("shingle")).repartition(
-        "shingle").distinct()
-    x_side, y_side = (groups.select(*(F.col(c).alias(f"{side}_{c}") for c in ("grp", "least", "most", "blocks")))
+        F.count("*").alias("docs"), F.sum("n").alias("weight"), F.min("n").alias("least"), F.max("n").alias("most"))
+    shared = sets.where(f"n >= {least}").groupBy("grp").agg(F.min("least_shared").alias("shared"))
+    groups = groups.join(shared, "grp").withColumn("blocks", F.greatest(
+        F.ceil(F.col("weight") / BLOCK), F.ceil(F.col("docs") / BLOCK_DOCUMENTS)).cast("int")).checkpoint()
+
+    # placed by token before it is reduced, the matrix is shuffled once for the distinct rows and the join
+    matrix = sets.where(f"n >= {least}").select("grp", F.explode("tokens").alias("token")).repartition("token").distinct()
+    x_side, y_side = (groups.select(*(F.col(c).alias(f"{side}_{c}") for c in ("grp", "least", "most", "shared", "blocks")))
                       for side in "xy")
-    smaller = F.least("x_least", "y_least")
     opened = (
-        matrix.alias("x").join(matrix.alias("y"), "shingle").where("x.grp < y.grp")
+        matrix.alias("x").join(matrix.alias("y"), "token").where("x.grp < y.grp")
         .groupBy(F.col("x.grp").alias("x"), F.col("y.grp").alias("y")).count()
         .join(x_side, F.col("x") == F.col("x_grp")).join(y_side, F.col("y") == F.col("y_grp"))
-        .where(F.col("count") >= F.least(F.ceil(F.round(smaller * threshold, 6)), 2 + F.floor(smaller * DEPTH)))
+        .where(F.col("count") >= F.greatest("x_shared", "y_shared"))
         .where((F.col("x_most") >= F.col("y_least") * (threshold - 1e-9))
                & (F.col("y_most") >= F.col("x_least") * (threshold - 1e-9)))
         .select("x", "y", "x_blocks", "y_blocks")
@@ -207,7 +265,8 @@ def jaccard_components(
 
     def compare_all(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["task", "doc_id"], ignore_index=True)
-        ids, held, task = rows["doc_id"].to_numpy(), rows["shingles"].to_numpy(), rows["task"].to_numpy()
+        ids, task, texts = rows["doc_id"].to_numpy(), rows["task"].to_numpy(), rows["text"].tolist()
+        held = [shingles for part in chunks(texts) for shingles in shingle_sets(texts[part], size)]
         starts = np.flatnonzero(np.diff(task, prepend=-1))
         found = [links_within(ids[i:j], held[i:j], threshold) for i, j in zip(starts, [*starts[1:], len(task)])]
         return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
@@ -217,7 +276,7 @@ def jaccard_components(
     batches = 1 + (work.agg(F.sum("n")).first()[0] or 0) // BLOCK
     opened_texts = docs.join(work, "doc_id").select(
         F.pmod("task_hash", F.lit(batches)).alias("batch"), "task", "doc_id", "text").repartition("batch")
-    links = with_shingles(opened_texts, size, "batch", "task").groupBy("batch").applyInPandas(
+    links = opened_texts.groupBy("batch").applyInPandas(
         compare_all, "a long, b long")
     components = component_ids(links)
     copies = distinct.join(components, F.col("doc_id") == F.col("node"), "left").select(
