@@ -8,6 +8,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from venuekit.llm import bpe, jaccard_join, mixing, sharding, token_files, vector_dedup
 from venuekit.llm.components import component_ids
@@ -32,6 +33,8 @@ def test_bpe_equals_the_library(spark):
     path, library = tokenizer("word_bpe_49k.json")
     vocabulary = bpe.load_vocabulary(spark, path)
     rows = bpe.decode_documents(bpe.encode_documents(documents(spark, ODD_TEXTS), vocabulary), vocabulary)
+    both = documents(spark, ODD_TEXTS).select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("both"))
+    assert sorted(both.select("doc_id", "both.*").collect()) == sorted(rows.select("doc_id", "token_ids", "decoded").collect())
     for row in rows.orderBy("doc_id").collect():
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.token_ids, "<u4").tolist() == ids and row.n_tokens == len(ids)

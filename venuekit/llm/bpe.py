@@ -9,7 +9,7 @@ again. Scans are quadratic, so words above ``SHORT_WORD`` parts merge through
 a heap, in the same order.
 
 Words repeat, so each Python worker keeps the ids of the words it has seen in
-a dictionary that is emptied when it reaches ``CACHED_WORDS`` entries. Work is
+a dictionary that is emptied when it reaches ``CACHED_BYTES``. Work is
 one map over the rows: nothing is shuffled and a lost task is simply rerun.
 
 Null or empty text encodes to no ids; no ids decode to the empty string.
@@ -20,6 +20,7 @@ than by a library that was built with an older one.
 import heapq
 import json
 import re
+import sys
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,7 +33,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHORT_WORD = 64
-CACHED_WORDS = 500_000
+#: Memory for words already encoded, in each Python worker.
+CACHED_BYTES = 50_000_000
 NO_MERGE = 1 << 30
 
 
@@ -51,6 +53,7 @@ class WordEncoder(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.held = 0
         spec = json.loads(definition)
         model = spec["model"]
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
@@ -71,8 +74,10 @@ class WordEncoder(dict):
         short = len(parts) <= SHORT_WORD
         packed = np.array(self.merge_short(parts) if short else self.merge_long(parts), "<u4").tobytes()
         if short:
-            if len(self) >= CACHED_WORDS:
+            self.held += sys.getsizeof(word) + sys.getsizeof(packed) + 50  # and its place in the dictionary
+            if self.held > CACHED_BYTES:
                 self.clear()
+                self.held = 0
             self[word] = packed
         return packed
 
@@ -179,6 +184,20 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
     return decoded(ids)
 
 
+def round_trip(text: Column, vocabulary: Broadcast) -> Column:
+    """``ids`` of each text and ``decoded``, the text that they stand for, by one
+    Python worker where ``encode`` and ``decode`` together take two."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(vocabulary.value)
+        for batch in texts:
+            ids = [encoder.encode(t) for t in batch]
+            yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(i) for i in ids]})
+
+    return both(text)
+
+
 def encode_documents(docs: DataFrame, vocabulary: Broadcast, text: str = "text") -> DataFrame:
     """All rows and columns of ``docs`` plus ``token_ids`` and ``n_tokens``,
     which replace columns of those names."""
