@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,37 @@ def test_passages_are_the_maximal_segments():
     assert toxicity.maximal_segments([-1.0]) == []
 
 
+def best_segments(scores, first=0):
+    """The best segment, then those to its left and right, by trying all."""
+    tried = [(sum(scores[i:j]), -i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+    total, i, j = max(tried, default=(0, 0, 0))
+    if total <= 0:
+        return []
+    return best_segments(scores[:-i], first) + [(first - i, first + j - 1)] + best_segments(scores[j:], first + j)
+
+
+def test_maximal_segments_equal_brute_force():
+    draw = np.random.default_rng(8)
+    for _ in range(200):
+        scores = draw.normal(-0.2, 1, draw.integers(0, 25)).tolist()
+        assert [p[:2] for p in toxicity.maximal_segments(scores)] == best_segments(scores)
+
+
+def test_words_that_only_toxic_texts_have_are_significant(spark):
+    rows = [(f"word{i % 50} plain text {'vile' if i % 10 == 0 else 'nice'}{'abcdefg'[i % 7]} {i % 13}", int(i % 10 == 0))
+            for i in range(600)]
+    tokens = toxicity.token_scores(spark.createDataFrame(rows, "text string, toxic int"), "toxic")
+    assert tokens["vile-"][0] > 4 and tokens["nice-"][0] < -4 and "plain" not in tokens
+
+
+def test_chance_fits_an_extreme_value_distribution():
+    draw = np.random.default_rng(9)
+    words = draw.integers(5, 3000, 20_000)
+    chance = toxicity.fit_chance(draw.gumbel(0.5 + 0.8 * np.log1p(words), 1.5), words)
+    assert abs(chance.growth - 0.8) < 0.1 and abs(chance.scale - 1.5) < 0.2
+    assert abs(chance.base + chance.growth * 6 - 5.3) < 0.3
+
+
 def test_toxicity_without_labels(spark, labelled_rows):
     model = toxicity.fit(labelled_rows.where("false"))
     assert 0 <= model.probability("any text") <= 1

@@ -30,10 +30,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     vocabulary = bpe.load_vocabulary(spark, tokenizer_file(WORD_VOCABULARY, tokenizer_dir))
-    encoded = bpe.encode_documents(documents(spark, data_dir).select("doc_id", "text"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    docs = documents(spark, data_dir).select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("tokens"))
+    return docs.select(
+        "doc_id", (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"), F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("tokens.decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
@@ -60,7 +60,7 @@ def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Fit on labelled documents outside the held-out third."""
     usable = fold_of(F.col("doc_id"), 3) != 1
-    return toxicity.fit(labelled_sample(docs, labels, "toxic", usable, toxicity.TRAINING_DOCUMENTS))
+    return toxicity.fit(labelled_sample(docs, labels, "toxic", usable, toxicity.TRAINING_DOCUMENTS, alike=3))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:

@@ -5,14 +5,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, limit: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, limit: int,
+                    alike: int = 1) -> DataFrame:
     """doc_id, text and ``label`` of at most ``limit`` rows of ``labels`` that
     are ``usable``, drawn by a hash of their id.
 
     Near copies would count one text, and one wrong label, many times: of
-    documents that share the smallest hash over their word triples, only the
-    one with the smallest id is returned. Rows without text or label are left
-    out."""
+    documents that share the ``alike`` smallest hashes over their word triples,
+    only the one with the smallest id is returned. With ``alike`` above 1, a
+    shared phrase doesn't pass for a copy, and copies with different labels
+    both stay. Rows without text or label are left out."""
     drawn = (
         labels.where(usable & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
         .select("doc_id", F.col(label).cast("int").alias(label))
@@ -20,7 +22,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     )
     # at most ``limit`` short rows
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
-    least = F.expr("array_min(transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2))))")
+    triples = "transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2)))"
+    least = F.expr(f"array_min({triples})") if alike == 1 else F.struct(
+        F.expr(f"slice(array_sort(array_distinct({triples})), 1, {alike})"), label)
     return (
         rows.withColumn("words", F.split(F.lower("text"), r"\s+")).withColumn("family", least).drop("words")
         .groupBy("family").agg(F.min_by(F.struct("doc_id", "text", label), "doc_id").alias("row"))
