@@ -30,7 +30,7 @@ KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
 #: Phrases of one trie, at most.
 TRIE_PHRASES = 2_000_000
 #: Characters whose phrases are counted before Spark sums them.
-CHUNK = 4_000_000
+CHUNK = 2_000_000
 #: Bits of the fixed-size filter of frequent words.
 FILTER_BITS = 24
 #: Children of a state are told apart by six bits of a word's number at a time.

@@ -51,7 +51,7 @@ def mixed(key: np.ndarray) -> np.ndarray:
     return key ^ key >> np.uint64(32)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A number for each byte, and the powers of the step and of its inverse."""
     rising, falling = np.full(size, STEP, np.uint64), np.full(size, INVERSE, np.uint64)
@@ -69,7 +69,7 @@ def find_words(texts: list[str | None], kinds: np.ndarray, seed: int = 0) -> Wor
     inside = kind == WORD
     edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     start, end = edge[::2], edge[1::2]
-    size = 1 << max(16, len(raw).bit_length())
+    size = -(-len(raw) // CHUNK) * CHUNK
     letters, rising, falling = _powers(size, seed)
     total = np.cumsum(letters[raw] * rising[: len(raw)])
     key = mixed((total[end - 1] - total[start - 1]) * falling[start]).view(np.int64)
