@@ -81,6 +81,33 @@ def test_mixing_moves_shares_towards_targets(spark):
     assert mixing.mix(clashing).where("cell = 1 and topic = 2 and tokens = 3").count() == mixing.mix(docs).count()
 
 
+def test_default_targets_keep_half_of_the_tokens(spark):
+    # one very small source would have to grow a lot
+    rows = [(i, "some plain words here", "tiny" if i % 2000 == 0 else "big", "en" if i % 50 else "de") for i in range(40_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    mixed = mixing.mix(docs).toPandas()
+    assert 0.48 < len(mixed) / len(rows) < 0.9
+    assert (mixed["source"] == "tiny").mean() > 1.5 / 2000 and (mixed["lang"] == "de").mean() > 0.021
+    own = docs.withColumn("keep_probability", F.lit(7))
+    assert mixing.mix(own, probability="p").where("keep_probability = 7").count() == len(mixed)
+
+
+def test_raking_equals_plain_raking(spark):
+    draw = np.random.default_rng(6)
+    tokens = draw.integers(1, 1000, (4, 3)).astype(float)
+    cells = spark.createDataFrame([(str(i), str(j), float(tokens[i, j])) for i in range(4) for j in range(3)],
+                                  "source string, lang string, tokens double")
+    rows, columns = np.array([0.1, 0.2, 0.3, 0.4]), np.array([0.5, 0.3, 0.2])
+    weights = tokens / tokens.sum()
+    for _ in range(500):
+        weights *= (rows / weights.sum(1))[:, None]
+        weights *= columns / weights.sum(0)
+    targets = {name: spark.createDataFrame([(str(i), float(v)) for i, v in enumerate(values)], f"{name} string, target double")
+               for name, values in (("source", rows), ("lang", columns))}
+    fitted = mixing.rake(cells, targets).toPandas()
+    assert np.allclose([weights[int(r.source), int(r.lang)] for r in fitted.itertuples()], fitted["weight"], atol=2e-3)
+
+
 def test_mixed_token_shares_equal_the_targets(spark):
     rows = [(i, "some plain words here" + " more" * (i % 5), "small" if i % 10 == 0 else "big", "en" if i % 7 else "de")
             for i in range(40_000)]

@@ -9,10 +9,14 @@ the largest probability being 1, by a hash of its id: the same documents are
 kept at every run. The sample has the target shares, so it is the smaller the
 further these are from the corpus.
 
+Targets that a caller gives are met in full. The default ones, flattened shares,
+only go so far from the corpus that the share ``KEEP`` of its tokens stays.
+
 Nulls in a column are a value of their own. Documents without words count as
 one token. An empty table gives an empty result.
 """
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +28,8 @@ from venuekit.llm.columns import fresh_name
 CLOSE = 1e-3
 #: Sweeps between two checks.
 SWEEPS = 4
+#: Share of the tokens that stay with default targets, at least.
+KEEP = 0.5
 #: Power that default targets take of the actual shares: below 1, large values shrink.
 FLATTEN = 0.7
 
@@ -48,7 +54,8 @@ def flattened(cells: DataFrame, column: str) -> DataFrame:
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     """``cells`` plus ``weight``: each cell's share of the tokens once every
     column of ``targets`` (value, target) has its target shares. Values without
-    a target get no weight."""
+    a target get no weight. Targets that no weights can meet are approached
+    until nothing improves any more; a warning then says what is left."""
     whole = cells.agg(F.sum("tokens").alias("whole"))
     fitted = cells.join(F.broadcast(whole)).withColumn("weight", F.col("tokens") / F.col("whole")).drop("whole")
     for column, wanted in targets.items():
@@ -67,36 +74,43 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
         gaps = [
             fitted.groupBy(column).agg(F.abs(F.sum("weight") - F.first(f"{column}_target")).alias("gap"))
             .agg(F.max("gap")).first()[0] or 0.0 for column in targets]
-        # targets that no weights can meet stop improving
-        if max(gaps) <= CLOSE or furthest is not None and max(gaps) > 0.9 * furthest:
+        stuck = furthest is not None and max(gaps) > 0.99 * furthest
+        if stuck and max(gaps) > CLOSE:
+            warnings.warn(f"some shares miss their targets by up to {max(gaps):.4f}", stacklevel=2)
+        if stuck or max(gaps) <= CLOSE:
             return fitted.drop(*(f"{column}_target" for column in targets))
         furthest = max(gaps)
 
 
 def mix(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, text: str = "text",
-        doc_id: str = "doc_id") -> DataFrame:
-    """The sampled rows of ``docs`` with their columns and ``keep_probability``,
-    which replaces a column of that name.
+        doc_id: str = "doc_id", keep: float = KEEP, probability: str = "keep_probability") -> DataFrame:
+    """The sampled rows of ``docs`` with their columns and the column
+    ``probability``, which replaces one of that name.
 
     ``docs`` has the columns source and lang; ``targets`` may give (value,
-    target) for source, lang and topic, and defaults to flattened shares."""
-    docs = docs.drop("keep_probability")
+    target) for source, lang and topic. Without any, default targets keep at
+    least the share ``keep`` of the tokens."""
+    docs = docs.drop(probability)
     own_topic, own_cell, cell = fresh_name("topic"), fresh_name("own_cell"), fresh_name("cell")
     marked = docs.withColumn(own_topic, topic(F.coalesce(F.col(text), F.lit(""))))
     tokens = F.greatest(F.lit(1), F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S+")))
     cells = marked.select("source", "lang", F.col(own_topic).alias("topic"), text).groupBy("source", "lang", "topic").agg(
         F.sum(tokens).cast("double").alias("tokens")).checkpoint()
     if cells.isEmpty():
-        return docs.withColumn("keep_probability", F.lit(1.0))
+        return docs.withColumn(probability, F.lit(1.0))
     wanted = {column: (targets or {}).get(column) or flattened(cells, column) for column in ("source", "lang", "topic")}
-    rates = rake(cells, wanted).withColumn("factor", F.col("weight") / F.col("tokens"))
-    rates = rates.join(F.broadcast(rates.agg(F.max("factor").alias("most")))).select(
-        F.struct("source", "lang", "topic").alias(cell), (F.col("factor") / F.col("most")).alias("keep_probability"))
-    rates = rates.checkpoint()
+    whole = cells.agg(F.sum("tokens").alias("whole"))
+    fitted = rake(cells, wanted).join(F.broadcast(whole)).withColumn(
+        "factor", F.col("weight") * F.col("whole") / F.col("tokens")).checkpoint()
+    most = fitted.agg(F.max("factor")).first()[0]
+    # a blend of corpus and fitted weights has the same blend of their shares, and keeps 1 / (its largest factor)
+    part = 1.0 if targets or most * keep <= 1 else (1 / keep - 1) / (most - 1)
+    rates = fitted.select(F.struct("source", "lang", "topic").alias(cell), (
+        (1 - part + part * F.col("factor")) / (1 - part + part * most)).alias(probability)).checkpoint()
     drawn = F.pmod(F.xxhash64(F.lit("mix"), F.col(doc_id)), F.lit(1 << 30)) / float(1 << 30)
     return (
         marked.withColumn(own_cell, F.struct("source", "lang", F.col(own_topic).alias("topic")))
         .join(rates, F.col(own_cell).eqNullSafe(F.col(cell)))
-        .where(drawn < F.col("keep_probability"))
+        .where(drawn < F.col(probability))
         .drop(own_topic, own_cell, cell)
     )
