@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuekit.llm.hashed_words import Words, byte_kinds, chunks, find_words, mixed
+from venuekit.llm.key_filter import make_filter, may_hold
 from venuekit.sources.scratch import fresh_folder
 
 KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
@@ -158,13 +159,12 @@ def _longer(docs: DataFrame, phrases: DataFrame, marks: bytes, seed: int, least:
         shared = spark.sparkContext.broadcast((PhraseTrie(np.stack(held["keys"]), held["id"].to_numpy()), marks))
 
         def count(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            trie, packed = shared.value
-            frequent = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").view(bool)
+            trie, frequent = shared.value
             for batch in batches:
                 for words, key, _ in words_of(batch, seed):
                     at, state = trie.matches(key, words.piece)
                     after = key[at + trie.depth]
-                    known = frequent[_mark(after)]
+                    known = may_hold(frequent, after)
                     state, after = state[known], after[known]
                     distinct, number = np.unique(after, return_inverse=True)
                     pair, n = np.unique(state.astype(np.int64) << 32 | number, return_counts=True)
@@ -177,10 +177,6 @@ def _longer(docs: DataFrame, phrases: DataFrame, marks: bytes, seed: int, least:
     return reduce(DataFrame.union, found)
 
 
-def _mark(key: np.ndarray) -> np.ndarray:
-    return (key.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
 def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text: str = "text",
                      lang: str = "lang") -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, size, n) of all phrases of up to ``longest`` words that
@@ -190,13 +186,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text: s
     docs = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(F.col(lang), F.lit("und")).alias("lang"))
     table, seed = count_words(docs)
     words = table.where(F.col("n") >= least)
-    # one bit for each cell of the key space that holds a frequent word: of fixed size, however many there are
-    cell = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
-    marks = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
-    for row in words.groupBy(F.bitmap_bucket_number(cell).alias("bucket")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")).collect():
-        marks[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    marks = marks.tobytes()
+    marks = make_filter(words.select("key"), FILTER_BITS)
     level = words.select("lang", F.col("word").alias("phrase"), "n", F.col("key").alias("id"), F.array("key").alias("keys"))
     levels = [level]
     for _ in range(1, longest):

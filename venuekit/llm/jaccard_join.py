@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from venuekit.llm.components import component_ids, smallest_linked
 from venuekit.llm.hashed_words import byte_kinds, chunks, find_words, mixed
+from venuekit.llm.key_filter import make_filter, may_hold
 from venuekit.sources.scratch import fresh_folder
 
 KINDS = byte_kinds(b" \t\x0b\x0c\r")
@@ -46,6 +47,8 @@ FREQUENT_KEPT = 400_000
 SPARE_SHARE, SPARE = 0.15, 4
 #: Shingles and documents of one side of a comparison, about.
 BLOCK, BLOCK_DOCUMENTS = 400_000, 2_000
+#: Bits of the fixed-size filter of documents to compare.
+FILTER_BITS = 27
 #: Columns of the 0/1 matrix that are multiplied at once.
 COLUMNS = 4_096
 
@@ -271,10 +274,17 @@ def jaccard_components(
         found = [links_within(ids[i:j], held[i:j], threshold) for i, j in zip(starts, [*starts[1:], len(task)])]
         return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
-    # only documents of opened groups are read again for their whole sets; texts
-    # travel, as they are smaller than their shingles; small comparisons share a batch
+    # only documents of opened groups are read again for their whole sets, so most others are left
+    # out before the shuffle; texts travel, as they are smaller than their shingles; small
+    # comparisons share a batch
     batches = 1 + (work.agg(F.sum("n")).first()[0] or 0) // BLOCK
-    opened_texts = docs.join(work, "doc_id").select(
+    wanted = spark.sparkContext.broadcast(make_filter(work.select(F.xxhash64("doc_id")), FILTER_BITS))
+
+    @F.pandas_udf("boolean")
+    def opened_id(keys: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(wanted.value, keys.to_numpy()))
+
+    opened_texts = docs.where(opened_id(F.xxhash64("doc_id"))).join(work, "doc_id").select(
         F.pmod("task_hash", F.lit(batches)).alias("batch"), "task", "doc_id", "text").repartition("batch")
     links = opened_texts.groupBy("batch").applyInPandas(
         compare_all, "a long, b long")
