@@ -126,14 +126,26 @@ def test_license_scan(spark):
         "MIT, license! the Apache\nLicense": (2, 0, "apache,mit", "apache,mit"),
         "no terms here": (0, None, "", ""),
     }
-    docs = documents(spark, [*cases, *ODD_TEXTS]).withColumn("value", F.lit("kept?"))
-    rows = licenses.scan_licenses(docs.drop("value")).orderBy("doc_id").collect()
+    docs = documents(spark, [*cases, *ODD_TEXTS])
+    for name in ("value", "words", "ends", "base", "active", "found", "row"):
+        docs = docs.withColumn(name, F.lit("own"))
+    rows = licenses.scan_licenses(docs).orderBy("doc_id").collect()
+    assert {(r.value, r.words, r.ends, r.base, r.active, r.found, r.row) for r in rows} == {("own",) * 7}
     for row, (n, first, base, labels) in zip(rows, cases.values()):
         assert (row.n_base, row.first_word, row.base_labels, row.labels) == (n, first, base, labels), row
     assert [r.n_words for r in rows[len(cases):]] == [0, 0, 0, 1, 1, 6000]
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_quality_rules_leave_the_documents_columns_alone(spark):
+    docs = documents(spark, ["one two three"])
+    for name in ("value", "words", "lines", "windows", "ordered", "starts", "row"):
+        docs = docs.withColumn(name, F.lit("own"))
+    row = quality_rules.judge(docs).first()
+    assert {row.value, row.words, row.lines, row.windows, row.ordered, row.starts, row.row} == {"own"}
+    assert row.n_words == 3
+
+
 def examples(parsed):
     """Texts for a parsed pattern that take each of its alternatives at least once."""
     parts = []
@@ -166,7 +178,7 @@ def test_every_license_rule_applies_to_a_text_with_nothing_else(spark):
 def test_license_references_without_the_word_license(spark):
     cases = {
         "Released under the GNU GPL v3": "gpl-3.0",
-        "distributed under the Mozilla Public terms": "mpl-2.0",
+        "distributed under the Mozilla Public terms": "mpl",
         "available under Creative Commons Attribution 4.0": "cc-by",
         "provided under Expat": "mit",
         "https://creativecommons.org/licenses/by/4.0": "cc-by",
@@ -176,3 +188,30 @@ def test_license_references_without_the_word_license(spark):
     }
     rows = licenses.scan_licenses(documents(spark, [*cases])).orderBy("doc_id").collect()
     assert [row.labels for row in rows] == [*cases.values()]
+
+
+def test_license_titles_give_the_version_that_they_name(spark):
+    cases = {
+        "Mozilla Public License Version 1.1": "mpl-1.1",
+        "Mozilla Public License, v. 2.0": "mpl-2.0",
+        "the Mozilla Public License": "mpl",
+        "Eclipse Public License - v 1.0": "epl-1.0",
+        "Eclipse Public License v1.0": "epl-1.0",
+        "Eclipse Public License 2.0": "epl-2.0",
+        "Artistic License 1.0": "artistic-1.0",
+        "Artistic License 2.0": "artistic-2.0",
+        "Apache License, Version 2.0": "apache,apache-2.0",
+        "Licensed under the Apache License, Version 2.0": "apache,apache-2.0",
+        "Apache Software License, version 1.1": "apache-1.1",
+        "Apache 2.0 license": "apache-2.0",
+        "GNU General Public License v2": "gpl,gpl-2.0",
+        "GNU General Public License, version 3": "gpl,gpl-3.0",
+        "GNU Lesser General Public License version 2.1": "gpl,lgpl-2.1",
+        "GNU Lesser General Public License v3.0": "gpl,lgpl-3.0",
+        "European Union Public Licence v1.1": "eupl-1.1",
+        "Common Development and Distribution License (version 1.1)": "cddl-1.1",
+        "PHP License v3.01": "php-3.01",
+        "the PHP license, 2012": "php",
+    }
+    rows = licenses.scan_licenses(documents(spark, [*cases])).orderBy("doc_id").collect()
+    assert {row.text: row.labels for row in rows} == cases

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,16 @@ def crc32_of(text: Column) -> Column:
 def fold_of(doc_id: Column, folds: int) -> Column:
     """The fold of a document: crc32 of its id written as text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def packed(docs: DataFrame, value: Column) -> DataFrame:
+    """(row, value): a document's own columns in one, so that working columns
+    can't clash with them."""
+    return docs.select(F.struct("*").alias("row"), value.alias("value"))
+
+
+def unpacked(rows: DataFrame, *results: str) -> DataFrame:
+    """The documents' own columns again, followed by ``results``, which replace
+    columns of those names."""
+    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
+    return rows.select(*(F.col("row")[name].alias(name) for name in own), *results)

@@ -13,6 +13,7 @@ Null and empty texts have no words, no labels and score 0.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuekit.llm.columns import packed, unpacked
 from venuekit.llm.license_rules import FORMS, PREFILTER, signature_rules
 
 #: Words of lower-cased text: digits, letters and everything beyond ASCII.
@@ -78,7 +79,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     active, found = detections("value")
     names = lambda rows: F.array_distinct(F.transform(rows, lambda x: x["label"]))
     scanned = (
-        docs.withColumn("value", F.lower(F.coalesce(F.col(text), F.lit(""))))
+        packed(docs, F.lower(F.coalesce(F.col(text), F.lit(""))))
         .withColumn("n_words", F.regexp_count("value", F.lit(WORD)).cast("long"))
         .withColumn("value", F.when(F.col("value").rlike(PREFILTER), F.col("value")))
         .withColumn("words", F.when(F.contains("value", F.lit("license")),
@@ -91,7 +92,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("detections", F.coalesce(unsuppressed("found"), F.expr("filter(found, x -> false)")))
     )
     starts = F.transform("base", lambda x: x["start"].cast("long"))
-    return (
+    measured = (
         scanned.withColumn("n_base", F.size("base").cast("long"))
         .withColumn("first_word", F.array_min(starts)).withColumn("last_word", F.array_max(starts))
         .withColumn("base_labels", F.array_join(F.sort_array(names(F.col("base"))), ","))
@@ -100,5 +101,5 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("score", F.coalesce(
             F.array_max(F.transform("detections", lambda x: x["confidence"])),
             F.when(F.size("base") > 0, 0.5).otherwise(0.0)).cast("double"))
-        .drop("value", "words", "ends", "base", "active", "found")
     )
+    return unpacked(measured, "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "detections")

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuekit.llm.columns import packed, unpacked
+
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 
@@ -75,11 +77,12 @@ def repeated_words() -> tuple[Column, Column, Column]:
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """All rows and columns of ``docs`` plus the counts of the rules, which
     replace columns of those names."""
-    value = F.coalesce(F.col(text), F.lit(""))
+    value = F.col("value")
     ordered, starts, covered = repeated_words()
     lines = F.filter(F.split(value, "\n", -1), lambda line: line.rlike(WORD))
     counted = (
-        docs.withColumn("words", F.regexp_extract_all(value, F.lit(WORD), F.lit(0)))
+        packed(docs, F.coalesce(F.col(text), F.lit("")))
+        .withColumn("words", F.regexp_extract_all(value, F.lit(WORD), F.lit(0)))
         .withColumn("lines", lines)
         .withColumn("n_words", F.size("words").cast("long"))
         .withColumn("word_chars", F.char_length(F.array_join("words", "")).cast("long"))
@@ -95,7 +98,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("starts", starts)
         .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
     )
-    return counted.drop("words", "lines", "windows", "ordered", "starts")
+    return unpacked(counted, "n_words", "word_chars", "n_symbols", "n_stop_words", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
 def judge(docs: DataFrame, text: str = "text") -> DataFrame:
