@@ -152,19 +152,37 @@ def test_jaccard_components_equal_brute_force(spark, threshold, size):
     assert found["component_id"].sort_index().tolist() == root.tolist()
 
 
-def test_vectors_equal_brute_force(spark):
-    draw = np.random.default_rng(4)
-    base = draw.standard_normal((300, 16))
-    close = base[:40].repeat(5, axis=0) + 0.1 * draw.standard_normal((200, 16))
-    vectors = [v.astype(np.float32).tolist() for v in np.concatenate([base, close, base[:20]])]
-    vectors += [None, [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0]]
-    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
-    found = vector_dedup.link_vectors(rows, 0.9).toPandas().set_index("vec_id").sort_index()
-    unit = np.array(vectors[:-5], np.float32).astype(float)
+def links_and_components(vectors):
+    """Links and smallest reachable row of each row, from all pairs."""
+    unit = np.array(vectors, np.float32).astype(float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.9
-    assert found["n_links"].tolist() == [*(linked.sum(axis=1) - 1), 0, 0, 0, 0, 0]
-    assert (found["component_id"].iloc[-5:] == found.index[-5:]).all()
+    component = np.arange(len(unit))
+    while (lower := np.where(linked, component, len(unit)).min(axis=1)).tolist() != component.tolist():
+        component = lower
+    return (linked.sum(axis=1) - 1).tolist(), component
+
+
+def test_vectors_of_every_length_equal_brute_force(spark):
+    draw = np.random.default_rng(4)
+    vectors, links, components = [], [], []
+    for width, count in ((16, 300), (5, 60), (1, 3)):
+        base = draw.standard_normal((count, width))
+        close = base[:40].repeat(5, axis=0) + 0.1 * draw.standard_normal((5 * min(40, count), width))
+        rows = np.concatenate([base, close, base[:20]]).astype(np.float32).tolist()
+        of_width, component = links_and_components(rows)
+        links += of_width
+        components += (component + len(vectors)).tolist()
+        vectors += rows
+    odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [float("inf")] * 5]
+    links += [0] * len(odd)
+    components += range(len(vectors), len(vectors) + len(odd))
+    rows = spark.createDataFrame(list(enumerate(vectors + odd)), "vec_id long, embedding array<float>")
+    found = vector_dedup.link_vectors(rows, 0.9).toPandas().set_index("vec_id").sort_index()
+    assert found["n_links"].tolist() == links
+    assert found["component_id"].tolist() == components
+    assert found["kept"].tolist() == [a == b for a, b in enumerate(components)]
+    assert vector_dedup.link_vectors(rows.limit(0)).count() == 0
 
 
 def test_links_within_a_large_group_of_near_copies_are_found(spark):

@@ -13,8 +13,9 @@ A leaf that outgrows ``BLOCK`` vectors, as a large group of near copies makes
 it, is compared block by block in tasks of its own. A pair that meets in
 several leaves is counted in the first of them, so no list of pairs is built.
 
-Vectors that are null, zero or of another length than most, or that hold null
-or non-finite components, link with nothing.
+Vectors of different lengths are never compared; each length has trees of its
+own. Vectors that are null, empty or zero, or that hold null or non-finite
+components, link with nothing.
 """
 
 from collections.abc import Iterator
@@ -103,13 +104,25 @@ def grow(sample: np.ndarray, links: np.ndarray, least: float, random: np.random.
     return splits
 
 
-def plant(sample: np.ndarray, count: int, threshold: float, seed: int) -> list[dict[int, Split]]:
-    """The trees for ``count`` vectors, fitted on a sample of them as unit vectors."""
+def unit_vectors(vectors: pd.Series) -> np.ndarray:
+    """Vectors of one length as rows of length one."""
+    rows = np.stack(vectors.to_list()).astype(float)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def plant(sample: pd.Series, count: int, threshold: float, seed: int) -> dict[int, list[dict[int, Split]]]:
+    """The trees of each vector length for ``count`` vectors, fitted on a
+    sample of them. A length without trees is one leaf."""
     random = np.random.default_rng(seed)
     # the sample's own leaves should keep a few vectors to take a median of
     least = max(16, LEAF * len(sample) / max(1, count))
-    links = sampled_links(sample, threshold, random) if len(sample) > least else np.zeros((0, 2), int)
-    return [grow(sample, links, least, random) for _ in range(TREES)]
+    forests = {}
+    for width, vectors in sample.groupby(sample.map(len)):
+        if len(vectors) > least:
+            unit = unit_vectors(vectors)
+            links = sampled_links(unit, threshold, random)
+            forests[width] = [grow(unit, links, least, random) for _ in range(TREES)]
+    return forests
 
 
 def leaves(splits: dict[int, Split], vectors: np.ndarray) -> list[tuple[int, np.ndarray]]:
@@ -127,8 +140,8 @@ def leaves(splits: dict[int, Split], vectors: np.ndarray) -> list[tuple[int, np.
     return done
 
 
-def usable(vector: str, width: int) -> str:
-    return (f"size({vector}) = {width} and forall({vector}, x -> x is not null and not isnan(x) and "
+def usable(vector: str) -> str:
+    return (f"size({vector}) > 0 and forall({vector}, x -> x is not null and not isnan(x) and "
             f"abs(x) < double('Infinity')) and exists({vector}, x -> x != 0)")
 
 
@@ -139,13 +152,7 @@ def link_vectors(
     more), component_id (smallest id reachable by links) and kept (whether that
     is the vector itself). Ids should be unique and not null."""
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"))
-    widths = rows.where("size(vector) > 0").groupBy(F.size("vector").alias("width")).count()
-    common = widths.orderBy(F.desc("count"), "width").first()
-    if common is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    width = common["width"]
-    keyed = rows.withColumn("key", F.when(F.expr(usable("vector", width)), F.struct(
+    keyed = rows.withColumn("key", F.when(F.expr(usable("vector")), F.struct(
         F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b"))))
     distinct = keyed.where("key is not null").groupBy("key").agg(
         F.min(F.struct("vec_id", "vector")).alias("row"), F.count("*").alias("copies")
@@ -153,40 +160,35 @@ def link_vectors(
 
     count = distinct.count()
     drawn = distinct.select("vector").orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(SAMPLE).toPandas()["vector"]
-    sample = np.stack(drawn.to_list()).astype(float) if len(drawn) else np.zeros((0, width))
-    sample /= np.maximum(np.linalg.norm(sample, axis=1, keepdims=True), 1e-300)
-    forest = vectors.sparkSession.sparkContext.broadcast(plant(sample, count, threshold, seed))
+    forests = vectors.sparkSession.sparkContext.broadcast(plant(drawn, count, threshold, seed))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if batch.empty:
-                continue
-            unit = np.stack(batch["vector"].to_list()).astype(float)
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            found = [(tree << 40 | leaf, held) for tree, splits in enumerate(forest.value)
-                     for leaf, held in leaves(splits, unit)]
-            at = np.concatenate([held for _, held in found])
-            leaf = np.repeat([leaf for leaf, _ in found], [len(held) for _, held in found])
-            out = pd.DataFrame({"at": at, "leaf": leaf})
-            yield batch.assign(leaves=out.groupby("at")["leaf"].apply(sorted).reindex(range(len(batch))).to_numpy())
+            for width, rows in batch.groupby(batch["vector"].map(len)):
+                unit = unit_vectors(rows["vector"])
+                found = [(tree << 40 | leaf, held) for tree, splits in enumerate(forests.value.get(width, [{}]))
+                         for leaf, held in leaves(splits, unit)]
+                at = np.concatenate([held for _, held in found])
+                leaf = np.repeat([leaf for leaf, _ in found], [len(held) for _, held in found])
+                out = pd.DataFrame({"at": at, "leaf": leaf}).groupby("at")["leaf"].apply(sorted)
+                yield rows.assign(width=width, leaves=out.reindex(range(len(rows))).to_numpy())
 
     placed = distinct.select("vec_id", "vector", "copies").mapInPandas(
-        place, "vec_id long, vector array<float>, copies long, leaves array<long>"
+        place, "vec_id long, vector array<float>, copies long, width int, leaves array<long>"
     ).withColumn("leaf", F.explode("leaves")).checkpoint()
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = placed.groupBy("width", "leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     tasks = (
-        placed.join(blocks, "leaf")
+        placed.join(blocks, ["width", "leaf"])
         .withColumn("block", F.expr("cast(pmod(xxhash64(vec_id), blocks) as int)"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     )
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        leaf, low, high = key
+        _, leaf, low, high = key
         rows = rows.sort_values("vec_id", ignore_index=True)
         ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
-        unit = np.stack(rows["vector"].to_list()).astype(float)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        unit = unit_vectors(rows["vector"])
         linked = unit @ unit.T >= threshold
         np.fill_diagonal(linked, False)
         if low != high:  # pairs within a block have a task of their own
@@ -202,8 +204,8 @@ def link_vectors(
         new = linked & (member @ member.T == 0)
         return pd.DataFrame({"vec_id": ids, "root": smallest_linked(linked, ids), "links": new @ copies})
 
-    found = tasks.select("leaf", "low", "high", "block", "vec_id", "vector", "copies", "leaves").groupBy(
-        "leaf", "low", "high").applyInPandas(compare, "vec_id long, root long, links long").checkpoint()
+    found = tasks.select("width", "leaf", "low", "high", "block", "vec_id", "vector", "copies", "leaves").groupBy(
+        "width", "leaf", "low", "high").applyInPandas(compare, "vec_id long, root long, links long").checkpoint()
     components = component_ids(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = (
