@@ -6,8 +6,9 @@ from venuekit.operators import graph, state
 from venuekit.operators.documents import decode_entities
 from venuekit.plans import export
 from venuekit.sources import delimited
+from venuekit.sources.keyed_tables import merge_into, standing_writes
 from venuekit.sources.scratch import fresh_folder
-from venuekit.sources.tables import read_latest, write_next_version
+from venuekit.sources.tables import write_next_version
 
 
 def test_reachability_follows_chains_to_their_end(spark):
@@ -20,13 +21,43 @@ def test_reachability_follows_chains_to_their_end(spark):
 def test_merges_at_the_same_time_both_survive(spark):
     root = fresh_folder(spark, "merge-test")
     rows = lambda *keys: spark.createDataFrame([(k, 1) for k in keys], "k string, at int")
-    state.upsert_latest(spark, root, rows("base"), ["k"], ["at"])
-    # two merges that both started from version 1
-    write_next_version(spark, root, rows("base", "a"), 2)
-    write_next_version(spark, root, rows("base", "b"), 2)
-    assert sorted(r.k for r in read_latest(spark, root).distinct().collect()) == ["a", "b", "base"]
-    merged = state.upsert_latest(spark, root, rows("c"), ["k"], ["at"])
+    keep_latest = lambda found: state.latest_per_key(found, ["k"], ["at"])
+    during = iter("bc")
+
+    def reduce_late(found):
+        """Before this merge is written, another one starts and ends."""
+        if key := next(during, None):
+            merge_into(spark, root, rows(key), ["k"], reduce_late, buckets=1)
+        return keep_latest(found)
+
+    merge_into(spark, root, rows("base"), ["k"], keep_latest, buckets=1)
+    merged = merge_into(spark, root, rows("a"), ["k"], reduce_late, buckets=1)
     assert sorted(r.k for r in merged.collect()) == ["a", "b", "base", "c"]
+    assert len(standing_writes(spark, root)[0]) == 3
+    merged = merge_into(spark, root, rows("d"), ["k"], keep_latest, buckets=1)
+    assert sorted(r.k for r in merged.collect()) == ["a", "b", "base", "c", "d"]
+    assert len(standing_writes(spark, root)[0]) == 1
+
+
+def test_merges_write_only_the_buckets_of_their_rows(spark):
+    root = fresh_folder(spark, "merge-test")
+    rows = lambda at, *keys: spark.createDataFrame([(k, i, at) for k in keys for i in range(3)], "k string, i int, at int")
+    none = state.upsert_latest(spark, root, rows(1), ["k", "i"], ["at"])
+    assert none.count() == 0 and none.columns == ["k", "i", "at"]
+    state.upsert_latest(spark, root, rows(1, *"abcdefgh", None), ["k", "i"], ["at"])
+    before = standing_writes(spark, root)
+    merged = state.upsert_latest(spark, root, rows(2, "c"), ["k", "i"], ["at"])
+    after = standing_writes(spark, root)
+    assert len(before) > 3 and sum(before[b] != after[b] for b in before) == 1
+    assert {(r.k, r.i): r.at for r in merged.collect()} == {
+        (k, i): 2 if k == "c" else 1 for k in [*"abcdefgh", None] for i in range(3)}
+
+
+def test_merges_take_over_a_table_written_as_a_whole(spark):
+    root = fresh_folder(spark, "merge-test")
+    write_next_version(spark, root, spark.createDataFrame([("a", 1), ("b", 1)], "k string, at int"))
+    merged = state.upsert_latest(spark, root, spark.createDataFrame([("b", 2)], "k string, at int"), ["k"], ["at"])
+    assert sorted(map(tuple, merged.collect())) == [("a", 1), ("b", 2)]
 
 
 def test_numeric_entities_with_leading_zeros_and_byte_order_mark(spark):

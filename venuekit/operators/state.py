@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from venuekit.sources.tables import merge_into
+from venuekit.sources.keyed_tables import merge_into
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,10 +29,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def upsert_latest(
     spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Merge ``updates`` into the versioned table at ``root`` so each key
-    keeps its latest row by ``order``. Merging the same rows again, or in
-    another order, gives the same table."""
-    return merge_into(spark, root, updates, lambda rows: latest_per_key(rows, keys, order))
+    """Merge ``updates`` into the keyed table at ``root`` so each key keeps its
+    latest row by ``order``. Merging the same rows again, or in another order,
+    gives the same table. Only buckets of the first key column's values in
+    ``updates`` are written."""
+    return merge_into(spark, root, updates, keys[:1], lambda rows: latest_per_key(rows, keys, order))
 
 
 def state_changes(

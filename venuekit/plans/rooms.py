@@ -9,7 +9,8 @@ from venuekit.operators import conform, envelope, state
 from venuekit.operators.export import clean_headers, export_records, typed_headers
 from venuekit.plans import common
 from venuekit.sources.scratch import checkpoint_root, fresh_folder
-from venuekit.sources.tables import merge_into, read_latest, write_next_version
+from venuekit.sources.keyed_tables import merge_into
+from venuekit.sources.tables import read_latest, write_next_version
 
 ROOM_KEY = ("propertycode", "functionRoomId")
 
@@ -68,7 +69,7 @@ def room_history(spark: SparkSession, data_dir: str, table: str | None = None) -
     log_root = f"{root}/extraction_states"
     # the greatest state wins for a room and extraction, as within one batch,
     # so merging in any order equals recomputing from all rows
-    log = merge_into(spark, log_root, new_states, lambda rows: rows.groupBy(*ROOM_KEY, "extracted_at").agg(
+    log = merge_into(spark, log_root, new_states, ROOM_KEY[:1], lambda rows: rows.groupBy(*ROOM_KEY, "extracted_at").agg(
         F.max("state").alias("state")))
     versions = state.state_changes(log, ROOM_KEY, "extracted_at")
     write_next_version(spark, f"{root}/versions", versions)

@@ -1,7 +1,6 @@
 """Landed tables: one parquet dataset per table name inside a folder."""
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,16 +38,16 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 # Persistent tables kept as versioned parquet folders. Layout below a root:
 #   <root>/data/version=<n>/attempt=<token>/   one folder per write attempt
 #   <root>/_versions/                         (version, attempt) of each completed write
-# A merge writes a new version to a fresh attempt folder and records it in
-# the version table only after the write has committed. Nothing is rewritten
-# or deleted: a failed write leaves an unrecorded folder that no reader sees,
-# and the next write uses a new attempt folder. Two merges at the same time
-# record two writes of one version; readers take the rows of both. Finding the
+# A new version goes to a fresh attempt folder and is recorded in the version
+# table only after the write has committed. Nothing is rewritten or deleted: a
+# failed write leaves an unrecorded folder that no reader sees, and the next
+# write uses a new attempt folder. Two writes of one version at the same time
+# are both recorded; readers take the rows of both. Finding the
 # newest version reads the small version table, not the data.
 
 
 def _latest(spark: SparkSession, root: str) -> tuple[int, list[str]] | None:
-    """The newest version and its writes, one for each merge at that time."""
+    """The newest version and its writes, one for each writer at that time."""
     versions = read_if_exists(spark, f"{root.rstrip('/')}/_versions")
     if versions is None:
         return None
@@ -83,21 +82,3 @@ def write_next_version(spark: SparkSession, root: str, df: DataFrame, version: i
     spark.createDataFrame([(version, attempt)], "version long, attempt string").write.mode("append").parquet(
         f"{root.rstrip('/')}/_versions")
     return version
-
-
-def merge_into(
-    spark: SparkSession, root: str, updates: DataFrame, reduce: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Merge ``updates`` into the versioned table and return its rows.
-
-    ``reduce`` brings rows to one per key and must not depend on their order,
-    nor on how often it is applied. Then merges may run at the same time: what
-    two of them write as one version is reduced by the next reader, and a merge
-    that finds a newer version than its own when it is done merges again."""
-    while True:
-        base = latest_version(spark, root) or 0
-        current = read_latest(spark, root) if base else None
-        write_next_version(
-            spark, root, reduce(updates if current is None else current.unionByName(updates)), base + 1)
-        if latest_version(spark, root) == base + 1:
-            return reduce(read_latest(spark, root))
