@@ -310,6 +310,45 @@ ROOM_CURRENT = f"""WITH {CURRENT_CTE}
 SELECT propertycode, functionRoomId, functionRoomName, areaInSquareFeet, maximumOccupancy, status, statusCode,
   startdatetime, enddatetime, extracted_at FROM cur"""
 
+ROOM_LIFESPANS = f"""WITH {TYPED_CTE}, {RUN_PARAMETERS_CTE},
+named AS (SELECT DISTINCT propertycode, functionRoomId, extracted_at AS moment FROM th
+  WHERE propertycode IS NOT NULL AND functionRoomId IS NOT NULL),
+complete AS (SELECT DISTINCT th.propertycode, th.extracted_at AS moment
+  FROM th JOIN run_settings s ON s.header_path = th.feed_file
+  JOIN rp ON rp.run_id = s.run_id AND rp.property_code = th.propertycode AND rp.sync_type = 'FULL'
+  WHERE th.functionRoomId IS NOT NULL),
+missed AS (SELECT r.propertycode, r.functionRoomId, c.moment
+  FROM (SELECT DISTINCT propertycode, functionRoomId FROM named) r JOIN complete c USING (propertycode)
+  ANTI JOIN named n ON n.propertycode = r.propertycode AND n.functionRoomId = r.functionRoomId AND n.moment = c.moment),
+listed AS (SELECT n.*, (SELECT min(m.moment) FROM missed m WHERE m.propertycode = n.propertycode
+    AND m.functionRoomId = n.functionRoomId AND m.moment > n.moment) AS withdrawn_at FROM named n)
+SELECT propertycode, functionRoomId, min(moment) AS listed_from, max(moment) AS last_seen, withdrawn_at
+FROM listed GROUP BY propertycode, functionRoomId, withdrawn_at"""
+
+
+def _readings(table: str) -> str:
+    """One row per row of ``table`` and measure, in feet or square feet."""
+    measures = (("area", "areaInSquareFeet", "arealnSquareMeters", 0.3048 * 0.3048),
+                ("length", "lengthInFeet", "lengthInMeters", 0.3048), ("width", "widthInFeet", "widthInMeters", 0.3048))
+    usable = "CASE WHEN isfinite({0}) AND {0} > 0 THEN CAST({0} AS DOUBLE) END"
+    parts = " UNION ALL ".join(
+        f"SELECT propertycode, functionRoomId, extracted_at, '{name}' AS measure, {usable.format(imperial)} AS imperial, "
+        f"{usable.format(metric)} / CAST('{unit!r}' AS DOUBLE) AS metric FROM {table}"
+        for name, imperial, metric, unit in measures)
+    return (f"SELECT propertycode, functionRoomId, extracted_at, measure, coalesce(imperial, metric) AS value, CASE "
+            f"WHEN imperial IS NOT NULL THEN 'imperial' WHEN metric IS NOT NULL THEN 'metric' END AS unit FROM ({parts})")
+
+
+REPAIRED_ROOM_MEASURES = f"""WITH {CURRENT_CTE}, now AS ({_readings("cur")}), past AS (
+  SELECT *, row_number() OVER (PARTITION BY propertycode, functionRoomId, measure
+    ORDER BY extracted_at DESC, unit, value DESC) AS place
+  FROM ({_readings("th")}) WHERE value IS NOT NULL)
+SELECT now.propertycode, now.functionRoomId, now.measure, coalesce(now.value, past.value) AS value,
+  coalesce(now.unit, past.unit) AS unit,
+  CASE WHEN now.value IS NOT NULL THEN now.extracted_at ELSE past.extracted_at END AS read_at
+FROM now LEFT JOIN past ON past.propertycode = now.propertycode AND past.functionRoomId = now.functionRoomId
+  AND past.measure = now.measure AND past.place = 1"""
+
 TOP_ROOMS_BY_AREA = f"""WITH {CURRENT_CTE}, ranked AS (
   SELECT propertycode, functionRoomId, areaInSquareFeet,
     row_number() OVER (PARTITION BY propertycode ORDER BY areaInSquareFeet DESC, functionRoomId) AS rank
@@ -483,6 +522,8 @@ STATEMENTS = {
     "part_reference_check": PART_REFERENCE_CHECK,
     "invalid_validity": INVALID_VALIDITY,
     "room_current": ROOM_CURRENT,
+    "room_lifespans": ROOM_LIFESPANS,
+    "repaired_room_measures": REPAIRED_ROOM_MEASURES,
     "top_rooms_by_area": TOP_ROOMS_BY_AREA,
     "unit_mismatch_check": UNIT_MISMATCH_CHECK,
     "setup_capacity_summary": SETUP_CAPACITY_SUMMARY,
