@@ -70,7 +70,8 @@ def feed_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
     flagged = cleaned.withColumn("reasons", F.when(reasons != "", reasons)).withColumn(
         "valid", F.col("reasons").isNull())
     flagged.write.mode("errorifexists").partitionBy("valid").parquet(root)
-    out = spark.read.parquet(root)
+    # without any row there is no file to take the schema from
+    out = spark.read.schema(flagged.schema).parquet(root)
     return out.select("feed_file", "propertycode", "functionroomid", F.col("valid").cast("boolean").alias("valid"),
                       "reasons")
 

@@ -41,9 +41,10 @@ def feeds_of_all_runs(spark: SparkSession, data_dir: str):
     )
 
 
-def busiest_run(spark: SparkSession, data_dir: str) -> int:
+def busiest_run(spark: SparkSession, data_dir: str) -> int | None:
     """Default run for single-run jobs: the run whose header file has the most
-    rows (ties: smallest run id). Only one row reaches the driver."""
+    rows (ties: smallest run id), or None without any run. Only one row reaches
+    the driver."""
     counts = headers(spark, data_dir).groupBy("feed_file").count()
     s = settings(spark, data_dir)
     row = (
@@ -54,7 +55,7 @@ def busiest_run(spark: SparkSession, data_dir: str) -> int:
     )
     if row is None:
         row = s.agg(F.min("run_id").alias("run_id")).first()
-    return int(row["run_id"])
+    return row["run_id"]
 
 
 def run_settings_row(spark: SparkSession, data_dir: str, run_id: int):
@@ -65,12 +66,13 @@ def run_settings_row(spark: SparkSession, data_dir: str, run_id: int):
     return row
 
 
-def feeds_of_run(spark: SparkSession, data_dir: str, run_id: int):
-    """(headers, parts, setups, settings) of one run.
+def feeds_of_run(spark: SparkSession, data_dir: str, run_id: int | None):
+    """(headers, parts, setups, settings) of one run; without a run, no rows.
 
     The file filters are literals, so they reach the parquet scans as pushed
     filters and other runs' row groups can be skipped."""
-    row = run_settings_row(spark, data_dir, run_id)
+    paths = ("header_path", "parts_path", "setup_path")
+    row = dict.fromkeys(paths) if run_id is None else run_settings_row(spark, data_dir, run_id)
     tag = F.lit(run_id).cast("bigint").alias("run_id")
 
     def rows(df: DataFrame, path: str) -> DataFrame:

@@ -201,6 +201,8 @@ def room_export_legacy(
     one headed caret-delimited file like the room export; returns the
     written records."""
     rid = common.busiest_run(spark, data_dir) if run_id is None else run_id
+    if rid is None:
+        return room_export_records(spark, data_dir, label=label, legacy=True)
     row = common.run_settings_row(spark, data_dir, rid)
     records = room_export_records(spark, data_dir, rid, label, legacy=True)
     root = output_root or fresh_folder(spark, "room_export_legacy")
