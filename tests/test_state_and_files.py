@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from venuekit.operators import graph, state
 from venuekit.operators.documents import decode_entities
 from venuekit.plans import export
-from venuekit.sources import delimited
+from venuekit.sources import delimited, publish
 from venuekit.sources.keyed_tables import merge_into, standing_writes
 from venuekit.sources.scratch import fresh_folder
 from venuekit.sources.tables import write_next_version
@@ -77,3 +77,19 @@ def test_load_files_keep_spaces(spark):
     folder = fresh_folder(spark, "spaces")
     delimited.load_writer(spark.createDataFrame([("u1", " u2 ")], "a string, b string")).csv(folder)
     assert delimited.read_load_file(spark, folder, ["a", "b"]).first()["b"] == " u2 "
+
+
+def test_run_folders_are_moved_with_one_call_each(spark, tmp_path, monkeypatch):
+    """Only a folder that takes the place of an earlier one is published by itself."""
+    replaced = []
+    publish_one = publish.publish
+    monkeypatch.setattr(publish, "publish", lambda spark, written, target: (
+        replaced.append(target.rpartition("/")[2]), publish_one(spark, written, target)))
+    (tmp_path / "b").mkdir()
+    written = publish.writing_folder(f"{tmp_path}/runs")
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "output string, n int")
+    rows.write.partitionBy("output").parquet(written)
+    publish.publish_partitions(spark, written, "output", str(tmp_path))
+    assert replaced == ["b"]
+    found = {name: [row.n for row in spark.read.parquet(f"{tmp_path}/{name}").collect()] for name in ("a", "b", "c")}
+    assert found == {"a": [1], "b": [2], "c": [3]}

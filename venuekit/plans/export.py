@@ -18,7 +18,7 @@ from venuekit.operators.export import (
 from venuekit.operators.runs import assign_runs
 from venuekit.plans import common
 from venuekit.sources import delimited
-from venuekit.sources.publish import folders_in, publish, writing_folder
+from venuekit.sources.publish import publish_partitions, writing_folder
 from venuekit.sources.scratch import checkpoint_root, fresh_folder
 from venuekit.sources.tables import read_if_exists
 
@@ -103,9 +103,7 @@ def write_run_folders(records: DataFrame, names: DataFrame, root: str, rows_per_
     files = named.repartition("output", "_slice").drop("RUN_ID", "_slices", "_slice")
     written = writing_folder(f"{root}/runs")
     delimited.load_writer(files).partitionBy("output").csv(written)
-    for folder in folders_in(spark, written):
-        if folder.startswith("output="):
-            publish(spark, f"{written}/{folder}", f"{root}/{folder.removeprefix('output=')}")
+    publish_partitions(spark, written, "output", root)
 
 
 def export_runs(

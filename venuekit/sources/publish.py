@@ -7,9 +7,13 @@ is deleted, and a failed write leaves the earlier output as it was.
 """
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+#: Folders moved at the same time.
+MOVES = 16
+
 
 def _path(spark: SparkSession, name: str):
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
@@ -25,9 +29,9 @@ def writing_folder(target: str) -> str:
     return f"{parent}/_writing/{name}-{uuid.uuid4().hex}"
 
 
-def folders_in(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders right below ``parent``."""
-    return [s.getPath().getName() for s in _files(spark, parent).listStatus(_path(spark, parent)) if s.isDirectory()]
+def names_in(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the files and folders right below ``parent``."""
+    return [s.getPath().getName() for s in _files(spark, parent).listStatus(_path(spark, parent))]
 
 
 def publish(spark: SparkSession, written: str, target: str) -> None:
@@ -43,3 +47,22 @@ def publish(spark: SparkSession, written: str, target: str) -> None:
     if files.exists(_path(spark, target)):
         move(target, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
     move(written, target)
+
+
+def publish_partitions(spark: SparkSession, written: str, column: str, parent: str) -> None:
+    """Give each folder ``<column>=<name>`` of the finished write ``written`` the name
+    ``<parent>/<name>``. Many are moved at a time, each with a single call unless
+    an earlier folder has to make way."""
+    files, path = _files(spark, parent), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    taken = set(names_in(spark, parent))
+
+    def move(folder: str) -> None:
+        name = folder.removeprefix(f"{column}=")
+        source, target = f"{written}/{folder}", f"{parent}/{name}"
+        if name in taken:
+            publish(spark, source, target)
+        elif not files.rename(path(source), path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    with ThreadPoolExecutor(MOVES) as pool:
+        list(pool.map(move, (f for f in names_in(spark, written) if f.startswith(f"{column}="))))
