@@ -93,3 +93,10 @@ def test_run_folders_are_moved_with_one_call_each(spark, tmp_path, monkeypatch):
     assert replaced == ["b"]
     found = {name: [row.n for row in spark.read.parquet(f"{tmp_path}/{name}").collect()] for name in ("a", "b", "c")}
     assert found == {"a": [1], "b": [2], "c": [3]}
+
+
+def test_reached_pairs_stay_in_few_partitions(spark):
+    """The partitions of all rounds together don't grow with their number."""
+    many = graph._together([spark.range(3, numPartitions=3)] * 40)
+    assert many.count() == 120
+    assert many.rdd.getNumPartitions() <= graph.PARTITIONS_A_CORE * spark.sparkContext.defaultParallelism

@@ -14,6 +14,9 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Partitions of all reached pairs, for each core.
+PARTITIONS_A_CORE = 2
+
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -77,6 +80,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def _together(rounds: list[DataFrame]) -> DataFrame:
+    """The rows of all rounds in as many partitions as the cluster has use for,
+    however many rounds there were."""
+    cores = rounds[0].sparkSession.sparkContext.defaultParallelism
+    return functools.reduce(DataFrame.unionByName, rounds).coalesce(PARTITIONS_A_CORE * cores)
+
+
 def reachability(edges: DataFrame) -> DataFrame:
     """All (g, src, dst, depth) with dst reachable from src along directed
     edges (g, src, dst), dst != src, depth the least number of edges.
@@ -84,7 +94,9 @@ def reachability(edges: DataFrame) -> DataFrame:
     Breadth-first: each round extends only the pairs first reached in the
     previous round, so every pair is produced once and cycles end when no new
     pair appears. Each round's new pairs are checkpointed; the pairs reached
-    so far are the union of those checkpoints, so no round rewrites them."""
+    so far are the union of those checkpoints, so no round rewrites them. The
+    joins are merge joins: a broadcast would pass through Spark's driver anew in
+    every round."""
     step = edges.where(F.col("src") != F.col("dst")).select("g", "src", "dst").distinct()
     step = _checkpointed(step)
     frontier = step.withColumn("depth", F.lit(1))
@@ -92,14 +104,14 @@ def reachability(edges: DataFrame) -> DataFrame:
     depth = 1
     while True:
         depth += 1
-        reached = functools.reduce(DataFrame.unionByName, rounds).select("g", "src", "dst")
+        reached = _together(rounds).select("g", "src", "dst")
         nxt = (
             frontier.select("g", "src", F.col("dst").alias("via"))
-            .join(step.select("g", F.col("src").alias("via"), F.col("dst").alias("dst")), ["g", "via"])
+            .join(step.select("g", F.col("src").alias("via"), F.col("dst").alias("dst")).hint("merge"), ["g", "via"])
             .where(F.col("dst") != F.col("src"))
             .select("g", "src", "dst")
             .distinct()
-            .join(reached, ["g", "src", "dst"], "left_anti")
+            .join(reached.hint("merge"), ["g", "src", "dst"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
         nxt = _checkpointed(nxt)
@@ -107,4 +119,4 @@ def reachability(edges: DataFrame) -> DataFrame:
             break
         rounds.append(nxt)
         frontier = nxt
-    return functools.reduce(DataFrame.unionByName, rounds)
+    return _together(rounds)
