@@ -76,3 +76,11 @@ def test_trie_finds_exactly_its_phrases():
                 if piece[i] == piece[i + 3] and tuple(text[i:i + 3]) in held]
     assert len(expected) > 1000
     assert list(zip(at.tolist(), trie.ids[state].tolist())) == expected
+
+
+def test_phrases_are_fetched_as_numbers(spark):
+    rows = spark.createDataFrame([(7, [1, -2]), (8, [3, 4])], "id long, keys array<long>")
+    keys, ids = collocations.phrase_keys(rows, 2)
+    assert keys.dtype == ids.dtype == "int64"
+    assert dict(zip(ids.tolist(), keys.tolist())) == {7: [1, -2], 8: [3, 4]}
+    assert collocations.phrase_keys(rows.where("false"), 2)[0].shape == (0, 2)

@@ -147,16 +147,26 @@ def count_words(docs: DataFrame) -> tuple[DataFrame, int]:
     raise RuntimeError("words share keys whatever the seed")
 
 
-def _longer(docs: DataFrame, phrases: DataFrame, marks: bytes, seed: int, least: int) -> DataFrame:
-    """(id, key, n): how often the word ``key`` follows the phrase ``id``."""
+def phrase_keys(phrases: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word keys and ids of phrases of ``size`` words. They are fetched as plain columns of
+    numbers, a tenth of what a list for each phrase takes."""
+    table = phrases.select("id", *(F.col("keys")[k].alias(f"key{k}") for k in range(size))).toArrow()
+    keys = np.empty((len(table), size), np.int64)
+    for k in range(size):
+        keys[:, k] = table[f"key{k}"].to_numpy()
+    return keys, table["id"].to_numpy()
+
+
+def _longer(docs: DataFrame, phrases: DataFrame, size: int, marks: bytes, seed: int, least: int) -> DataFrame:
+    """(id, key, n): how often the word ``key`` follows the phrase ``id`` of ``size`` words."""
     spark = docs.sparkSession
     tries = -(-phrases.count() // TRIE_PHRASES)
     found = []
     for part in range(tries):
-        held = phrases.where(F.pmod(F.xxhash64("id"), F.lit(tries)) == part).select("id", "keys").toPandas()
-        if not len(held):
+        keys, ids = phrase_keys(phrases.where(F.pmod(F.xxhash64("id"), F.lit(tries)) == part), size)
+        if not len(ids):
             continue
-        shared = spark.sparkContext.broadcast((PhraseTrie(np.stack(held["keys"]), held["id"].to_numpy()), marks))
+        shared = spark.sparkContext.broadcast((PhraseTrie(keys, ids), marks))
 
         def count(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             trie, frequent = shared.value
@@ -173,6 +183,7 @@ def _longer(docs: DataFrame, phrases: DataFrame, marks: bytes, seed: int, least:
         path = fresh_folder(spark, "phrase-counts")
         docs.mapInPandas(count, "id long, key long, n long").groupBy("id", "key").agg(F.sum("n").alias("n")).where(
             F.col("n") >= least).write.parquet(path)
+        shared.destroy()  # the next trie takes its place
         found.append(spark.read.parquet(path))
     return reduce(DataFrame.union, found)
 
@@ -189,10 +200,10 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4, text: s
     marks = make_filter(words.select("key"), FILTER_BITS)
     level = words.select("lang", F.col("word").alias("phrase"), "n", F.col("key").alias("id"), F.array("key").alias("keys"))
     levels = [level]
-    for _ in range(1, longest):
+    for size in range(1, longest):
         if level.isEmpty():
             break
-        counts = _longer(docs, level, marks, seed, least)
+        counts = _longer(docs, level, size, marks, seed, least)
         path = fresh_folder(spark, "phrases")
         level.drop("n").join(counts, "id").join(words.select("key", "word"), "key").select(
             "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "n",
