@@ -1,14 +1,19 @@
 """Persistent merges, graph rounds, entities and spaces in load files."""
 
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from venuekit.operators import graph, state
 from venuekit.operators.documents import decode_entities
-from venuekit.plans import export
+from venuekit.plans import common, export
 from venuekit.sources import delimited, publish
 from venuekit.sources.keyed_tables import merge_into, standing_writes
+from venuekit.sources.listing import LISTING_TASKS, TASKS_A_CORE
 from venuekit.sources.scratch import fresh_folder
 from venuekit.sources.tables import write_next_version
+from venuekit.streaming import feeds
+from venuekit.streaming.batches import read_batches
 
 
 def test_reachability_follows_chains_to_their_end(spark):
@@ -100,3 +105,27 @@ def test_reached_pairs_stay_in_few_partitions(spark):
     many = graph._together([spark.range(3, numPartitions=3)] * 40)
     assert many.count() == 120
     assert many.rdd.getNumPartitions() <= graph.PARTITIONS_A_CORE * spark.sparkContext.defaultParallelism
+
+
+def test_folders_of_small_files_equal_those_of_the_plain_writer(spark, tmp_path):
+    # made-up values that need quotes, escapes or coded folder names
+    values = ["a|b", 'say "x"', "two\r\nlines", " spaces ", "", None, "back\\slash", "é^"]
+    rows = [(v, w, f"in/{i % 3} a%b=é.csv" if i % 5 else None) for i, (v, w) in enumerate((v, w) for v in values for w in values)]
+    df = spark.createDataFrame(rows, "x string, y string, feed_file string")
+    for sep, escape in (("|", '"'), ("^", "\\")):
+        ours, plain = tmp_path / f"ours{ord(sep)}", tmp_path / f"plain{ord(sep)}"
+        delimited.write_folders(df, "feed_file", str(ours), sep, escape)
+        delimited.load_writer(df.repartition("feed_file"), sep, escape).partitionBy("feed_file").csv(str(plain))
+        texts = [{f.parent.name: sorted(f.read_bytes().split(b"\n")) for f in root.glob("*/part-*.csv")} for root in (ours, plain)]
+        assert texts[0] == texts[1] and len(texts[0]) == 4
+        # no checksum files: each would start further processes
+        assert len([f for f in ours.rglob("*") if f.is_file()]) == 4
+
+
+def test_load_folders_hold_nothing_but_load_files(spark, tmp_path):
+    """Each further file, such as a checksum, would cost more than the writing."""
+    records = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "RUN_ID long, x string")
+    names = spark.createDataFrame([(1, "one"), (2, "two")], "_run long, output string")
+    export.write_run_folders(records, names, str(tmp_path))
+    files = sorted((f.parent.name, sorted(f.read_text().split())) for f in tmp_path.glob("[!_]*/*"))
+    assert files == [("one", ["a", "x"]), ("two", ["b", "c", "x"])]

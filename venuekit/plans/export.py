@@ -100,9 +100,8 @@ def write_run_folders(records: DataFrame, names: DataFrame, root: str, rows_per_
     runs = sizes.join(names, sizes["RUN_ID"] == names["_run"]).select("RUN_ID", "_slices", "output")
     named = records.join(runs, "RUN_ID").withColumn(
         "_slice", F.pmod(F.xxhash64(*records.columns), F.col("_slices")))
-    files = named.repartition("output", "_slice").drop("RUN_ID", "_slices", "_slice")
     written = writing_folder(f"{root}/runs")
-    delimited.load_writer(files).partitionBy("output").csv(written)
+    delimited.write_folders(named.drop("RUN_ID", "_slices"), "output", written, delimited.LOAD_SEPARATOR, "\\", part="_slice")
     publish_partitions(spark, written, "output", root)
 
 
