@@ -129,3 +129,15 @@ def test_load_folders_hold_nothing_but_load_files(spark, tmp_path):
     export.write_run_folders(records, names, str(tmp_path))
     files = sorted((f.parent.name, sorted(f.read_text().split())) for f in tmp_path.glob("[!_]*/*"))
     assert files == [("one", ["a", "x"]), ("two", ["b", "c", "x"])]
+
+
+def test_feed_ingestion_lists_folders_with_few_tasks(spark, tmp_path, monkeypatch):
+    for kind, (columns, _) in feeds.KINDS.items():
+        row = spark.range(1).select(*(F.lit("1").alias(c) for c in columns), F.lit("f").alias("feed_file"))
+        delimited.write_folders(row, "feed_file", f"{tmp_path}/landing/{kind}", "|", '"')
+    tasks = []
+    wait = StreamingQuery.awaitTermination
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda self: (tasks.append(int(spark.conf.get(LISTING_TASKS))), wait(self)))
+    feeds.ingest_feeds_once(spark, f"{tmp_path}/landing", f"{tmp_path}/staging", f"{tmp_path}/checkpoints")
+    assert len(tasks) == 3 and max(tasks) <= TASKS_A_CORE * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(f"{tmp_path}/staging/header").count() == 1
