@@ -141,3 +141,16 @@ def test_feed_ingestion_lists_folders_with_few_tasks(spark, tmp_path, monkeypatc
     feeds.ingest_feeds_once(spark, f"{tmp_path}/landing", f"{tmp_path}/staging", f"{tmp_path}/checkpoints")
     assert len(tasks) == 3 and max(tasks) <= TASKS_A_CORE * spark.sparkContext.defaultParallelism
     assert spark.read.parquet(f"{tmp_path}/staging/header").count() == 1
+
+
+def test_streamed_export_fetches_no_file_names(spark, data_root, tmp_path, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    headers = common.headers(spark, folder)
+    headers.write.parquet(f"{tmp_path}/landing")
+    fetched = []
+    collect = type(headers).collect
+    monkeypatch.setattr(type(headers), "collect", lambda self: fetched.append(collect(self)) or fetched[-1])
+    feeds.export_stream(spark, f"{tmp_path}/landing", headers.schema, common.parts(spark, folder), common.setups(spark, folder),
+                        common.settings(spark, folder), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert max(map(len, fetched), default=0) <= 1
+    assert read_batches(spark, f"{tmp_path}/out").count() == export.all_run_records(spark, folder).count() > 1
