@@ -6,11 +6,14 @@ moved aside into ``_replaced`` beside it, which Spark's readers skip; nothing
 is deleted, and a failed write leaves the earlier output as it was.
 """
 
+import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+from venuekit.sources.listing import local_path
+
 #: Folders moved at the same time.
 MOVES = 16
 
@@ -55,12 +58,16 @@ def publish_partitions(spark: SparkSession, written: str, column: str, parent: s
     an earlier folder has to make way."""
     files, path = _files(spark, parent), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     taken = set(names_in(spark, parent))
+    # on a mounted folder the system's own call is many times faster
+    mounted = local_path(spark, written), local_path(spark, parent)
 
     def move(folder: str) -> None:
         name = folder.removeprefix(f"{column}=")
         source, target = f"{written}/{folder}", f"{parent}/{name}"
         if name in taken:
             publish(spark, source, target)
+        elif None not in mounted:
+            os.rename(f"{mounted[0]}/{folder}", f"{mounted[1]}/{name}")
         elif not files.rename(path(source), path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
