@@ -122,6 +122,17 @@ def test_folders_of_small_files_equal_those_of_the_plain_writer(spark, tmp_path)
         assert len([f for f in ours.rglob("*") if f.is_file()]) == 4
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path, monkeypatch):
+    delimited.write_folders(spark.range(40).selectExpr("'v' Name", "cast(id as string) k"), "k", str(tmp_path), "|", '"')
+    tasks = []
+    read = DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda self, path: (tasks.append(int(spark.conf.get(LISTING_TASKS))), read(self, path))[1])
+    before = spark.conf.get(LISTING_TASKS)
+    feed = delimited.scan_delimited(spark, str(tmp_path))
+    assert feed.columns == ["name", "k"] and feed.where("name = 'v'").count() == 40
+    assert tasks[-1] <= TASKS_A_CORE * spark.sparkContext.defaultParallelism < int(before) == int(spark.conf.get(LISTING_TASKS))
+
+
 def test_load_folders_hold_nothing_but_load_files(spark, tmp_path):
     """Each further file, such as a checksum, would cost more than the writing."""
     records = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], "RUN_ID long, x string")
