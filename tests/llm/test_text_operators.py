@@ -52,6 +52,17 @@ def test_token_files_give_the_documents_back(spark):
         start += len(ids)
 
 
+def test_words_of_token_files_equal_the_library():
+    path, library = tokenizer("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.WordIds(file.read())
+    draw = random.Random(4)
+    for letters in ([*map(chr, range(128)), *"  \n'stdmvrel"], [*"  \n\u00a0'stéßжд½٣日😀\u0085ab1"]):
+        for _ in range(1000):
+            text = "".join(draw.choices(letters, k=draw.randint(1, 40)))
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("ids", [[], [5], [7, 7, 70000, 3], list(range(70000)) * 2])
 def test_packed_ids_round_trip(ids):
     ids = np.array(ids, "<u4")

@@ -15,6 +15,8 @@ Null and empty texts hold the end id only. Rows with equal or null ids are all
 kept, nulls first; an empty table gives files without blocks.
 """
 
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -26,6 +28,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venuekit.llm.bpe import byte_letters
+
 BLOCK_TOKENS = 1 << 21
 BLOCK_DOCUMENTS = 1 << 16
 CACHED_WORDS = 500_000
@@ -40,11 +44,17 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint
 
 #: How the byte-level vocabulary splits a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for ASCII texts, in half the time.
+ASCII_WORDS = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+")
+#: The vocabulary's letter for each byte.
+LETTERS = dict(enumerate(byte_letters()))
 
 
 class WordIds(dict):
     """Ids of words, with the space before them, as packed integers. The
-    tokenizers library encodes a word when it is first seen."""
+    tokenizers library merges a word when it is first seen; as words are split
+    here, only its model is called for them."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -53,9 +63,11 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        packed = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(LETTERS))
+        packed = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         if len(word) <= LONG_WORD:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -66,8 +78,9 @@ class WordIds(dict):
         """Tokens never span two words, so the words' ids are those of the text."""
         if not text:
             return b""
-        words = [text] if "<|" in text else WORDS.findall(text)  # it may hold a special token
-        return b"".join(map(self.__getitem__, words))
+        if "<|" in text:  # it may hold a special token
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self.__getitem__, (ASCII_WORDS if text.isascii() else WORDS).findall(text)))
 
 
 @lru_cache(maxsize=2)
