@@ -49,3 +49,18 @@ def test_no_labelled_findings(spark):
     for rows in (docs, docs.where("false")):
         model = secret_scan.fit(secret_scan.labelled_findings(rows))
         assert docs.select(F.size(secret_scan.scan(F.col("text"), model))).first()[0] == 1
+
+
+def test_every_finding_is_learnt(spark, monkeypatch):
+    docs = spark.range(24_000).selectExpr("id as doc_id", "concat('password=', sha2(cast(id as string), 256)) as text")
+    assert secret_scan.labelled_findings(docs).count() == 24_000
+    # several small shares, and a label with fewer findings than there are shares
+    monkeypatch.setattr(secret_scan, "SHARE", 200)
+    monkeypatch.setattr(secret_scan, "STEPS", 20)
+    letters = string.ascii_letters + string.digits
+    rows = [("password=", made_up(letters, 24), "", 1) for _ in range(1000)]
+    rows += [("", f"{word}{'-' * k}file-name", "", 0) for word in ("plain-words-", "other-") for k in (0, 2)]
+    model = secret_scan.fit(spark.createDataFrame(rows, "before string, secret string, after string, label int"))
+    secret, plain = (model.probabilities([secret_scan.Window("", text, "")])[0] for text in (
+        made_up(letters, 24), "plain-words---file-name"))
+    assert secret >= model.thresholds["mixed"] > plain

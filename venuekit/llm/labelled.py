@@ -32,15 +32,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     )
 
 
-def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of P(y = 1 | x), by Newton steps with a weak ridge."""
+def logistic(x: np.ndarray, y: np.ndarray, count: np.ndarray | float = 1.0) -> tuple[float, float]:
+    """Intercept and slope of P(y = 1 | x), by Newton steps with a weak ridge;
+    ``count`` tells how many cases each row stands for."""
     if not len(y):
         return -3.0, 1.0
     features = np.stack([np.ones(len(x)), x], axis=1)
     weights = np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -50, 50)))
-        slope = features.T @ (y - p) - 0.1 * weights
-        curve = (features * (p * (1 - p))[:, None]).T @ features + 0.1 * np.eye(2)
+        slope = features.T @ (count * (y - p)) - 0.1 * weights
+        curve = (features * (count * p * (1 - p))[:, None]).T @ features + 0.1 * np.eye(2)
         weights = weights + np.clip(np.linalg.solve(curve, slope), -3, 3)
     return float(weights[0]), float(weights[1])
