@@ -3,6 +3,7 @@ against libraries or brute force."""
 
 import os
 import random
+import tracemalloc
 import uuid
 from zlib import crc32
 
@@ -216,3 +217,12 @@ def test_components_of_long_chains_and_stars(spark):
 
 def test_fresh_folders_differ(spark):
     assert fresh_folder(spark, uuid.uuid4().hex) != fresh_folder(spark, uuid.uuid4().hex)
+
+
+def test_shingles_of_many_texts_take_little_memory():
+    texts = [f"{i} plain words stand here " * 40 for i in range(4000)]
+    tracemalloc.start()
+    n = sum(jaccard_join._shingles(texts[part], 5)[2].sum() for part in jaccard_join.chunks(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 4000 * 5 and peak < 25e6

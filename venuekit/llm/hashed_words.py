@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 #: Bytes of text handled at once, unless a single text is longer.
-CHUNK = 1_000_000
+CHUNK = 250_000
 WORD, GAP, END = 0, 1, 2
 STEP = 0x9E3779B97F4A7C15
 INVERSE = pow(STEP, -1, 1 << 64)
