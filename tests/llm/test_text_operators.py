@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from venuekit.llm import bpe, jaccard_join, mixing, sharding, token_files, vector_dedup
-from venuekit.llm.components import component_ids
+from venuekit.llm.components import component_ids, smallest_linked
 from venuekit.sources.scratch import fresh_folder
 
 ODD_TEXTS = [None, "", " \n ", "Hello  World's\x1cend", "ΑΣ ÉTÉ", "<|endoftext|> a<|endoftext|>", "x" * 3000,
@@ -209,6 +209,25 @@ def test_links_within_a_large_group_of_near_copies_are_found(spark):
     assert found.sum() >= 0.98 * links.sum()
 
 
+def test_many_changed_copies_are_compared_in_few_tasks(spark, monkeypatch):
+    # made-up texts: each copy has other words in place of up to half of the original's
+    draw = np.random.default_rng(5)
+    texts = []
+    for _ in range(400):
+        words = [f"w{k}" for k in range(120)]
+        for k in draw.choice(120, draw.integers(0, 16), replace=False):
+            words[k] = f"x{draw.integers(1 << 40)}"
+        texts.append(" ".join(words))
+    folders = []
+    monkeypatch.setattr(jaccard_join, "fresh_folder", lambda *parts: folders.append(fresh_folder(*parts)) or folders[-1])
+    found = jaccard_join.jaccard_components(documents(spark, texts), 0.8, 5).toPandas().set_index("doc_id")["component_id"]
+    assert spark.read.parquet(folders[1]).count() <= 3 * len(texts)
+    ids, sets = np.arange(len(texts)), jaccard_join.shingle_sets(texts, 5)
+    held = [set(s.tolist()) for s in sets]
+    linked = np.array([[len(a & b) >= 0.8 * len(a | b) for b in held] for a in held])
+    assert found.loc[ids].tolist() == smallest_linked(linked, ids).tolist()
+
+
 def test_components_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, i) for i in range(1001, 1300)] + [(5000, 5000)]
     found = {r.node: r.component for r in component_ids(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -3,7 +3,8 @@ with a token-group matrix.
 
 1. Similar documents are partitioned into groups: documents share a group if
    the smallest shingle hash of their sets is the same and their sets have
-   about the same size.
+   about the same size. Groups that share tokens (see 2) with a larger one are
+   merged with it, so that many changed copies of a text don't make many groups.
 2. Each set is dealt into blocks by the hashes of its shingles, and every block
    that isn't empty becomes one token. Two sets above the threshold differ in so
    few shingles that some blocks, and so some tokens, are the same, while unlike
@@ -13,8 +14,9 @@ with a token-group matrix.
    documents. Only pairs of groups that reach the least overlap, and whose
    sizes allow a match, are opened.
 4. Opened groups are compared exactly: the shingle sets become a 0/1 matrix
-   whose product with itself gives all intersections. Large groups are compared
-   in blocks of bounded size, each in a task of its own.
+   whose product with itself gives all intersections. The smaller groups that
+   are opened with a group are compared with it together, and large groups in
+   blocks of bounded size, each pair of blocks in a task of its own.
 
 Documents with equal sets are one row until the end. Shingles that much
 repeated texts consist of are learnt from a bounded sample; they only keep the
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuekit.llm.components import component_ids, smallest_linked
@@ -45,12 +47,16 @@ FREQUENT_KEPT = 400_000
 #: Blocks of a set beyond the number of shingles that similar sets may differ
 #: in: a share of that number, and some more.
 SPARE_SHARE, SPARE = 0.15, 4
+#: Tokens that a group shares with a larger one to become part of it, at least.
+MERGED = 2
 #: Shingles and documents of one side of a comparison, about.
 BLOCK, BLOCK_DOCUMENTS = 400_000, 2_000
 #: Bits of the fixed-size filter of documents to compare.
 FILTER_BITS = 27
-#: Columns of the 0/1 matrix that are multiplied at once.
-COLUMNS = 4_096
+#: Columns of the 0/1 matrix that are multiplied at once, and rows of the product that are compared at once.
+COLUMNS, ROWS = 4_096, 256
+#: Ones of a column that is multiplied pair by pair, at most.
+FEW = 64
 
 
 def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
@@ -155,25 +161,58 @@ def links_within(ids: np.ndarray, held: np.ndarray, threshold: float) -> np.ndar
     """Rows (id, smallest linked id) for documents linked with one another; ids
     ascend, ``held`` has their shingles."""
     sizes = np.array([len(s) for s in held])
-    _, column, count = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
-    shared = count[column] > 1
-    row = np.repeat(np.arange(len(held)), sizes)[shared]
-    column = (np.cumsum(count > 1) - 1)[column[shared]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
+    _, every, count = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(held)), sizes)
+
+    def columns(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and number of the wanted columns' ones, by column."""
+        mine = wanted[every]
+        row, column = owner[mine], (np.cumsum(wanted) - 1)[every[mine]]
+        order = np.argsort(column, kind="stable")
+        return row[order], column[order]
+
     common = np.zeros((len(held), len(held)), np.float32)
+    # the product of a column with few ones is a few pairs
+    few = min(FEW, len(held) // 16 + 1)
+    row, column = columns((count > 1) & (count <= few))
+    for step in range(1, few):
+        same = column[step:] == column[:-step]
+        np.add.at(common, (row[:-step][same], row[step:][same]), np.float32(1))
+    common += common.T.copy()
+    row, column = columns(count > few)
     width = int(column[-1]) + 1 if len(column) else 0
     for start in range(0, width, COLUMNS):
         a, b = np.searchsorted(column, [start, start + COLUMNS])
         part = np.zeros((len(held), min(COLUMNS, width - start)), np.float32)
         part[row[a:b], column[a:b] - start] = 1
         common += part @ part.T
-    linked = common >= np.round((sizes[:, None] + sizes - common) * threshold, 6)
+    linked = np.empty(common.shape, bool)
+    for start in range(0, len(held), ROWS):
+        part = common[start:start + ROWS]
+        linked[start:start + ROWS] = part >= np.round((sizes[start:start + ROWS, None] + sizes - part) * threshold, 6)
     np.fill_diagonal(linked, False)
     root = smallest_linked(linked, ids)
     return np.stack([ids, root], axis=1)[root != ids]
 
 
+def merged_groups(sizes: DataFrame, matrix: DataFrame) -> DataFrame:
+    """(node, component): groups that are to be one, from their ``sizes`` (grp,
+    docs) and their tokens.
+
+    Copies of one text with many changes fall into many groups, each of which
+    shares tokens with every other. Of all groups with a token, only the largest
+    is looked at, and each group joins the one that it shares most tokens with
+    this way. So the work grows with the tokens, not with pairs of groups."""
+    sized = matrix.join(sizes, "grp").select("token", F.struct("docs", "grp").alias("held"))
+    largest = sized.groupBy("token").agg(F.max("held").alias("largest"))
+    nearest = (
+        sized.join(largest, "token").where("held != largest")
+        .groupBy(F.col("held.grp").alias("a"), F.col("largest.grp").alias("b")).count().where(F.col("count") >= MERGED)
+        .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    )
+    return component_ids(nearest)
+
+
 def jaccard_components(
     docs: DataFrame, threshold: float = 0.8, size: int = 5, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -229,16 +268,26 @@ def jaccard_components(
     distinct = sets.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("doc_id")).select("a", "b", "doc_id")
     distinct = distinct.checkpoint()
     members = sets.where(f"n >= {least}").join(distinct.select("doc_id"), "doc_id").select("doc_id", "n", "grp")
+    # placed by token once, the matrix keeps the tokens that several groups hold; others open nothing
+    held = sets.where(f"n >= {least}").select("grp", F.explode("tokens").alias("token")).repartition("token")
+    several = held.groupBy("token").agg(F.min("grp").alias("first"), F.max("grp").alias("last")).where("first < last")
+    matrix = held.join(several, "token", "left_semi").distinct().checkpoint()
+    merged = merged_groups(members.groupBy("grp").agg(F.count("*").alias("docs")), matrix)
+
+    def regrouped(rows: DataFrame) -> DataFrame:
+        return rows.join(merged, F.col("grp") == F.col("node"), "left").withColumn(
+            "grp", F.coalesce("component", "grp")).drop("node", "component")
+
+    members, matrix = regrouped(members), regrouped(matrix).distinct()
     groups = members.groupBy("grp").agg(
         F.count("*").alias("docs"), F.sum("n").alias("weight"), F.min("n").alias("least"), F.max("n").alias("most"))
-    shared = sets.where(f"n >= {least}").groupBy("grp").agg(F.min("least_shared").alias("shared"))
-    groups = groups.join(shared, "grp").withColumn("blocks", F.greatest(
-        F.ceil(F.col("weight") / BLOCK), F.ceil(F.col("docs") / BLOCK_DOCUMENTS)).cast("int")).checkpoint()
+    shared = regrouped(sets.where(f"n >= {least}").groupBy("grp").agg(F.min("least_shared").alias("shared"))).groupBy(
+        "grp").agg(F.min("shared").alias("shared"))
+    groups = groups.join(shared, "grp").checkpoint()
 
-    # placed by token before it is reduced, the matrix is shuffled once for the distinct rows and the join
-    matrix = sets.where(f"n >= {least}").select("grp", F.explode("tokens").alias("token")).repartition("token").distinct()
-    x_side, y_side = (groups.select(*(F.col(c).alias(f"{side}_{c}") for c in ("grp", "least", "most", "shared", "blocks")))
+    x_side, y_side = (groups.select(*(F.col(c).alias(f"{side}_{c}") for c in ("grp", "docs", "weight", "least", "most", "shared")))
                       for side in "xy")
+    # of two opened groups, the smaller one visits the larger
     opened = (
         matrix.alias("x").join(matrix.alias("y"), "token").where("x.grp < y.grp")
         .groupBy(F.col("x.grp").alias("x"), F.col("y.grp").alias("y")).count()
@@ -246,24 +295,37 @@ def jaccard_components(
         .where(F.col("count") >= F.greatest("x_shared", "y_shared"))
         .where((F.col("x_most") >= F.col("y_least") * (threshold - 1e-9))
                & (F.col("y_most") >= F.col("x_least") * (threshold - 1e-9)))
-        .select("x", "y", "x_blocks", "y_blocks")
-        .union(groups.where("docs > 1").select("grp", "grp", "blocks", "blocks"))
-        .withColumn("x_block", F.explode(F.expr("sequence(0, x_blocks - 1)")))
-        .withColumn("y_block", F.explode(F.expr("sequence(0, y_blocks - 1)")))
-        .where("x < y or x_block <= y_block")
-        .select("x", "x_block", "y", "y_block", F.monotonically_increasing_id().alias("task"))
+        .select(F.expr("if(x_weight < y_weight, y, x)").alias("host"), F.expr("if(x_weight < y_weight, x, y)").alias("grp"),
+                F.expr("if(x_weight < y_weight, x_docs, y_docs)").alias("docs"), F.least("x_weight", "y_weight").alias("weight"))
         .checkpoint()
     )
-    sides = opened.select("task", F.col("x").alias("grp"), F.col("x_block").alias("block")).union(
-        opened.select("task", "y", "y_block")).distinct()
+
+    def blocks_of(docs: Column, weight: Column) -> Column:
+        return F.greatest(F.ceil(weight / BLOCK), F.ceil(docs / BLOCK_DOCUMENTS)).cast("int")
+
+    # all visitors of a group are dealt into blocks together, so that its own documents meet few blocks, not every visiting group
+    visits = opened.groupBy("host").agg(blocks_of(F.sum("docs"), F.sum("weight")).alias("visiting"))
+    hosts = (
+        groups.select(F.col("grp").alias("host"), "docs", blocks_of(F.col("docs"), F.col("weight")).alias("own"))
+        .join(visits, "host", "left").select("host", "docs", "own", F.coalesce("visiting", F.lit(0)).alias("visiting"))
+        .where("docs > 1 or visiting > 0").checkpoint()
+    )
+    tasks = (
+        hosts.withColumn("i", F.explode(F.expr("sequence(0, own - 1)")))
+        .withColumn("j", F.explode(F.expr("sequence(0, own + visiting - 1)")))
+        .where("i < j or own + visiting = 1")
+        .select("host", "i", "j", F.monotonically_increasing_id().alias("task")).checkpoint()
+    )
+    sides = tasks.select("host", F.col("i").alias("block"), "task").union(tasks.select("host", "j", "task")).distinct()
+    members = members.withColumn("dealt", F.xxhash64("doc_id"))
+    placed = members.withColumnRenamed("grp", "host").join(hosts, "host").select(
+        "host", F.expr("cast(pmod(dealt, own) as int)").alias("block"), "doc_id", "n"
+    ).union(members.join(opened.select("host", "grp"), "grp").join(hosts, "host").select(
+        "host", F.expr("cast(own + pmod(dealt, visiting) as int)"), "doc_id", "n"))
     # written as a table, so that Spark knows its size and needn't shuffle the texts to meet a small one
     work_path = fresh_folder(spark, "shingle-tasks")
-    (
-        members.select("doc_id", "n", "grp").join(groups.select("grp", "blocks"), "grp")
-        .select("doc_id", "n", "grp", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)").alias("block"))
-        .join(sides, ["grp", "block"]).select("task", F.xxhash64("task").alias("task_hash"), "doc_id", "n")
-        .write.parquet(work_path)
-    )
+    placed.join(sides, ["host", "block"]).select(
+        "task", F.xxhash64("task").alias("task_hash"), "doc_id", "n").write.parquet(work_path)
     work = spark.read.parquet(work_path)
 
     def compare_all(rows: pd.DataFrame) -> pd.DataFrame:
