@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuekit.llm.components import component_ids, smallest_linked
@@ -268,10 +268,12 @@ def jaccard_components(
     distinct = sets.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("doc_id")).select("a", "b", "doc_id")
     distinct = distinct.checkpoint()
     members = sets.where(f"n >= {least}").join(distinct.select("doc_id"), "doc_id").select("doc_id", "n", "grp")
-    # placed by token once, the matrix keeps the tokens that several groups hold; others open nothing
-    held = sets.where(f"n >= {least}").select("grp", F.explode("tokens").alias("token")).repartition("token")
-    several = held.groupBy("token").agg(F.min("grp").alias("first"), F.max("grp").alias("last")).where("first < last")
-    matrix = held.join(several, "token", "left_semi").distinct().checkpoint()
+    # placed by token before it is reduced, the matrix is shuffled once; tokens that only one group holds open nothing
+    matrix = (
+        sets.where(f"n >= {least}").select("grp", F.explode("tokens").alias("token")).repartition("token").distinct()
+        .withColumn("holders", F.count("*").over(Window.partitionBy("token"))).where("holders > 1").select("grp", "token")
+        .checkpoint()
+    )
     merged = merged_groups(members.groupBy("grp").agg(F.count("*").alias("docs")), matrix)
 
     def regrouped(rows: DataFrame) -> DataFrame:
